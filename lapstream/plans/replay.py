@@ -1,0 +1,41 @@
+"""Replay jobs over silver: the event timeline, its pacing, and a disturbed feed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapstream.entities import TIMED_ENTITIES
+from lapstream.operators import timeline as tl
+from lapstream.plans.silver import silver_tables
+
+FEED_COLUMNS = ("session_key", "arrival", "seq", "is_copy", "is_delayed")
+
+
+def _silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return silver_tables(spark, folder, TIMED_ENTITIES)
+
+
+def event_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed records of six entities as one ordered event sequence per session."""
+    return tl.event_timeline(_silver(spark, folder))
+
+
+def event_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds to wait before each event at 60 times real speed."""
+    return tl.event_gaps(tl.event_timeline(_silver(spark, folder)))
+
+
+def disturbed_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The timeline with ~3% of events delayed and ~2% of on-time events sent twice."""
+    timeline = tl.event_timeline(_silver(spark, folder), session_size="_n")
+    return tl.disturbed_feed(timeline, seed=0).select(*FEED_COLUMNS)
+
+
+def delivery_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events sent, copies added and events delayed in the disturbed feed."""
+    return tl.delivery_counts(disturbed_feed_job(spark, folder))
+
+
+def timed_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session and entity: records that carry a usable time and those left out."""
+    return tl.timed_records(_silver(spark, folder))
