@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapstream.entities import TIMED_ENTITIES
+from lapstream.entities import TIMED_ENTITIES, entity
 from lapstream.operators import timeline as tl
+from lapstream.plans.reference_sql import silver_with
 from lapstream.plans.silver import silver_tables
 
 FEED_COLUMNS = ("session_key", "arrival", "seq", "is_copy", "is_delayed")
@@ -39,3 +40,34 @@ def delivery_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def timed_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per session and entity: records that carry a usable time and those left out."""
     return tl.timed_records(_silver(spark, folder))
+
+
+# Reference SQL. Gaps depend only on the sorted event times of a session, so ties in the
+# event order do not change them.
+def _timed(name: str) -> str:
+    col = entity(name).event_time
+    return f"{col} IS NOT NULL AND {col} <> ''"
+
+
+TIMED_RECORDS_SQL = f"""{silver_with(*TIMED_ENTITIES)}
+""" + "\nUNION ALL\n".join(
+    f"SELECT session_key, '{n}' AS entity, CAST(count_if({_timed(n)}) AS BIGINT) AS n_timed, "
+    f"CAST(count_if(NOT ({_timed(n)})) AS BIGINT) AS n_untimed FROM silver_{n} GROUP BY session_key"
+    for n in TIMED_ENTITIES
+)
+
+EVENT_GAPS_SQL = f"""{silver_with(*TIMED_ENTITIES)},
+events AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT session_key, epoch_us(CAST({entity(n).event_time} AS TIMESTAMPTZ)) AS us "
+    f"FROM silver_{n} WHERE {_timed(n)}"
+    for n in TIMED_ENTITIES
+) + """
+), numbered AS (
+  SELECT session_key, us, row_number() OVER (PARTITION BY session_key ORDER BY us) AS seq FROM events
+), paired AS (
+  SELECT *, lag(us) OVER (PARTITION BY session_key ORDER BY seq) AS prev FROM numbered
+)
+SELECT session_key, CAST(seq AS BIGINT) AS seq,
+  CASE WHEN prev IS NULL THEN 0.0 ELSE greatest((us - prev) / 1e6 / 60.0, 0.0) END AS gap_seconds
+FROM paired"""

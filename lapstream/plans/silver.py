@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.operators.refine import quarantine, rejected_rows, valid_rows
+from lapstream.plans.reference_sql import silver_select
 from lapstream.session import new_run_dir
 from lapstream.sources.tables import Lakehouse, ParquetFolder
 
@@ -116,3 +117,7 @@ def silver_race_control_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_team_radio_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_silver(spark, folder, "team_radio")
+
+
+# Reference SQL: the silver rows of each entity.
+SILVER_SQL = {name: silver_select(name) for name in ENTITIES}

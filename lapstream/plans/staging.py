@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapstream.entities import Entity, entity
+from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.functions.times import wall_time
+from lapstream.plans.reference_sql import silver_with, staging_select
 
 
 def staging(silver: DataFrame, name: str | Entity) -> DataFrame:
@@ -76,3 +77,9 @@ def stg_race_control_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_team_radio_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_staging(spark, folder, "team_radio")
+
+
+# Reference SQL: the staging view of each entity over its silver rows.
+STAGING_SQL = {
+    name: f"{silver_with(name)} {staging_select(name)}" for name in ENTITIES
+}
