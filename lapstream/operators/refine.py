@@ -88,20 +88,11 @@ def funnel(bronze: DataFrame, name: str | Entity) -> DataFrame:
 
 
 def required_field_nulls(bronze: DataFrame, name: str | Entity) -> DataFrame:
-    """Per required column: distinct bronze tuples where it is NULL, with PASS or FAIL."""
+    """Not-null checks on each required column over distinct bronze tuples, PASS or FAIL."""
+    from lapstream.operators.quality import NotNullRule, check_table
+
     e = entity(name)
-    counts = deduplicate(bronze.select(*e.business_columns)).agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in e.required]
-    )
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("unexpected_count"))
-            for c in e.required
-        ]
-    )
-    return counts.select(F.inline(rows)).select(
-        F.lit(e.name).alias("entity"),
-        "column_name",
-        F.when(F.col("unexpected_count") == 0, "PASS").otherwise("FAIL").alias("status"),
-        "unexpected_count",
+    return check_table(
+        deduplicate(bronze.select(*e.business_columns)),
+        [NotNullRule(e.name, c) for c in e.required],
     )
