@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.operators.refine import quarantine, rejected_rows, valid_rows
+from lapstream.plans.concurrent import run_each
 from lapstream.plans.reference_sql import silver_select
 from lapstream.session import new_run_dir
 from lapstream.sources.tables import Lakehouse, ParquetFolder
@@ -54,10 +55,12 @@ def refine(bronze: DataFrame, lakehouse: Lakehouse, name: str | Entity) -> dict[
 
 
 def refine_all(
-    spark: SparkSession, bronze_of, lakehouse: Lakehouse, names=None
+    spark: SparkSession, bronze_of, lakehouse: Lakehouse, names=None, max_workers: int = 4
 ) -> DataFrame:
-    """Refine every entity; returns the funnel report as a small DataFrame (one row per entity)."""
-    rows = [refine(bronze_of(n), lakehouse, n) for n in (names or ENTITIES)]
+    """Refine every entity (several at a time); returns the funnel, one row per entity."""
+    for layer in ("silver", "quarantine"):
+        lakehouse.ensure_namespace(layer)
+    rows = run_each(lambda n: refine(bronze_of(n), lakehouse, n), names or ENTITIES, max_workers)
     return spark.createDataFrame([tuple(r.values()) for r in rows], FUNNEL_SCHEMA)
 
 
