@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lapstream.entities import ENDPOINT_TOPICS, ENTITIES, entity
@@ -81,8 +83,9 @@ def _array(body):
     return parsed if isinstance(parsed, list) else None
 
 
-def test_backfill_messages_against_python(spark, medium):
-    responses = ParquetFolder(spark, medium).table("api_responses")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_messages_against_python(spark, data_dir, scale):
+    responses = ParquetFolder(spark, f"{data_dir}/{scale}").table("api_responses")
     counted = _counted_in_python(responses.collect())
     years = {2023, 2024, 2025}
     selected = set()
