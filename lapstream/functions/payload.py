@@ -32,15 +32,6 @@ def encode_key(column: str | Column) -> Column:
     return col.cast("string").cast("binary")
 
 
-def json_field_key(record: Column, field: str, fallback: Column) -> Column:
-    """Key text of field ``field`` of a JSON object text.
-
-    The fallback applies only when the field is absent; a field present with ``null`` gives NULL.
-    """
-    present = F.array_contains(F.json_object_keys(record), field)
-    return F.when(present, F.get_json_object(record, f"$.{field}")).otherwise(fallback)
-
-
 def top_level_fields(value: Column) -> Column:
     """Distinct top-level field names of a JSON object, or NULL for anything that is not one."""
     return F.array_distinct(F.json_object_keys(value.cast("string")))

@@ -42,12 +42,3 @@ def utc_time(text: str | Column) -> Column:
         * (hours.cast("int") * 60 + F.coalesce(F.nullif(minutes, F.lit("")).cast("int"), F.lit(0)))
     )
     return wall_time(c) - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
-
-
-def utc_instant(ntz: str | Column) -> Column:
-    """A zone-less timestamp that holds a UTC wall clock, as a TIMESTAMP instant.
-
-    Formatting with an explicit ``Z`` makes the conversion independent of the session time zone.
-    """
-    c = _col(ntz)
-    return F.concat(c.cast("string"), F.lit("Z")).cast("timestamp")

@@ -15,7 +15,6 @@ from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.operators.refine import quarantine, rejected_rows, valid_rows
 from lapstream.plans.concurrent import run_each
 from lapstream.plans.reference_sql import silver_select
-from lapstream.session import new_run_dir
 from lapstream.sources.tables import Lakehouse, ParquetFolder
 
 FUNNEL_SCHEMA = "entity string, n_bronze bigint, n_deduped bigint, n_clean bigint, n_quarantined bigint"
@@ -77,7 +76,7 @@ def run_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Returns the silver table as written.
     """
-    lakehouse = Lakehouse(spark, new_run_dir(spark, f"silver-{name}"))
+    lakehouse = Lakehouse.fresh(spark, f"silver-{name}")
     refine(ParquetFolder(spark, folder).bronze(name), lakehouse, name)
     return lakehouse.read("silver", name)
 

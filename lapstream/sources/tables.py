@@ -8,6 +8,7 @@ layer is replaced whole on each run.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapstream.entities import Entity, entity
+from lapstream.session import new_run_dir
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -62,6 +64,17 @@ class Lakehouse:
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str, **kwargs) -> "Lakehouse":
+        """A new, empty lakehouse in its own folder under the shared folder.
+
+        Its namespaces carry the folder's unique name, so several lakehouses can live in one
+        session without their catalog tables pointing at each other's folders.
+        """
+        root = new_run_dir(spark, label)
+        prefix = re.sub(r"[^0-9a-zA-Z]+", "_", root.rsplit("/", 1)[-1]).lower()
+        return cls(spark, root, prefix=prefix, **kwargs)
+
     # -- names and places -------------------------------------------------------------------
     def namespace(self, layer: str) -> str:
         if layer not in self.LAYERS:

@@ -11,7 +11,6 @@ from lapstream.operators import diagnostics, quality, refine
 from lapstream.plans.marts import dim_driver, dim_session
 from lapstream.plans.silver import refine as refine_job
 from lapstream.plans.staging import staging
-from lapstream.session import new_run_dir
 from lapstream.sources.tables import Lakehouse
 
 TS = dt.datetime(2025, 1, 1)
@@ -56,7 +55,7 @@ def test_nan_and_empty_strings(spark):
 
 
 def test_refine_job_is_idempotent_and_replaces_quarantine(spark):
-    lakehouse = Lakehouse(spark, new_run_dir(spark, "test-refine"), prefix="t_refine")
+    lakehouse = Lakehouse.fresh(spark, "test-refine")
     bad = dict(LAP, driver_number=None)
     first = bronze(spark, "laps", [(LAP, (0, 1)), (LAP, (0, 2)), (bad, (0, 3))])
     counts = refine_job(first, lakehouse, "laps")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lapstream.entities import ENDPOINT_TOPICS, ENTITIES, entity
 from lapstream.operators import backfill as bf
 from lapstream.operators.refine import silver
-from lapstream.session import new_run_dir
 from lapstream.sources.landing import counted_responses
 from lapstream.sources.tables import Lakehouse, ParquetFolder
 from lapstream.sources.topics import RECORD_SCHEMA, FileTopicLog
@@ -31,8 +30,8 @@ def _write(spark, path, rows):
 
 
 def test_restart_appends_each_message_once_and_keeps_late_ones(spark):
-    run = new_run_dir(spark, "test-stream")
-    lakehouse = Lakehouse(spark, f"{run}/lake", prefix="t_stream")
+    lakehouse = Lakehouse.fresh(spark, "test-stream")
+    run = lakehouse.root
     log = FileTopicLog(spark, f"{run}/topics")
     now = dt.datetime(2025, 5, 1, 12)
     _write(spark, log.path, [(b"4", _lap(i).encode(), "laps", 0, i, now) for i in range(5)])
