@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapstream.entities import ENTITIES, Entity, entity
-from lapstream.operators.refine import quarantine, rejected_rows, valid_rows
+from lapstream.operators.refine import quarantine, rejected_rows, silver, valid_rows
 from lapstream.plans.concurrent import run_each
 from lapstream.plans.reference_sql import silver_select
 from lapstream.sources.tables import Lakehouse, ParquetFolder
@@ -65,8 +65,6 @@ def refine_all(
 
 def silver_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
     """Lazily derived silver tables for the bronze tables in a folder (nothing is written)."""
-    from lapstream.operators.refine import silver
-
     source = ParquetFolder(spark, folder)
     return {n: silver(source.bronze(n), n) for n in (names or ENTITIES)}
 

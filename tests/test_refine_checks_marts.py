@@ -143,3 +143,23 @@ def test_dim_session_meeting_matches(spark):
     assert rows == [(1, "GRAND PRIX"), (1, "Grand Prix"), (2, ""), (3, "")]
     (first,) = dim_session(s, m).filter("session_key = 1 AND meeting_name = 'Grand Prix'").collect()
     assert first.date_start == dt.datetime(2024, 12, 8, 13, 3, 35)
+
+
+def test_not_null_rule_on_three_rows(spark):
+    df = spark.createDataFrame([(1,), (None,), (3,)], "driver_number int")
+    (row,) = quality.check_table(df, [quality.NotNullRule("drivers", "driver_number")]).collect()
+    assert (row.status, row.unexpected_count) == ("FAIL", 1)
+
+
+def test_export_writes_arrays_as_json_text(spark, small):
+    from lapstream.plans.export import Warehouse, export
+    from lapstream.plans.silver import silver_tables
+
+    laps = silver_tables(spark, small, ["laps"])["laps"]
+    warehouse = Warehouse("parquet", root=Lakehouse.fresh(spark, "test-export").root)
+    assert export(laps, "laps", warehouse) == laps.count()
+    written = warehouse.read(spark, "LAPS")
+    assert dict(written.dtypes)["segments_sector_1"] == "string"
+    sample = written.filter("segments_sector_1 IS NOT NULL").first().segments_sector_1
+    assert sample.startswith("[") and " " not in sample
+    assert written.count() == laps.count()
