@@ -7,16 +7,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings worth having on any session that runs these jobs. Adaptive execution re-plans joins at
-# runtime from measured sizes (broadcasting a side only when its shuffle output is small), splits
-# skewed partitions and coalesces small ones.
+# runtime from measured sizes (broadcasting a side only when its shuffle output is below
+# autoBroadcastJoinThreshold, otherwise keeping the sort-merge join), splits skewed partitions
+# and coalesces small ones toward the advisory size. Input splits and shuffle partitions of about
+# 256 MB keep tasks well inside executor memory while holding the task count of a 100 TB scan
+# near 400,000; set spark.sql.shuffle.partitions to roughly shuffled bytes / 256 MB and let
+# adaptive execution merge what turns out smaller.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
