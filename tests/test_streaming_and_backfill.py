@@ -136,3 +136,26 @@ def test_replay_reproduces_silver(spark, small):
     for r in report.values():
         assert r.matches, r
         assert r.n_bronze == r.n_messages and r.n_messages >= r.n_events
+
+
+def test_batch_that_fails_after_writing_lands_once_on_restart(spark):
+    import pytest as _pytest
+
+    class CrashAfterWrite(Lakehouse):
+        """Writes a batch, then fails as if the driver died before committing it."""
+
+        def append_bronze(self, df, name, batch):
+            super().append_bronze(df, name, batch)
+            raise RuntimeError("simulated crash after the batch was written")
+
+    root = Lakehouse.fresh(spark, "test-crash")
+    log = FileTopicLog(spark, f"{root.root}/topics")
+    now = dt.datetime(2025, 5, 1, 12)
+    _write(spark, log.path, [(b"4", _lap(i).encode(), "laps", 0, i, now) for i in range(6)])
+    crashing = CrashAfterWrite(spark, root.root, prefix=root.prefix)
+    with _pytest.raises(Exception):
+        drain(crashing, log, ["laps"])
+    assert root.bronze("laps").count() == 6
+    drain(root, log, ["laps"])
+    rows = root.bronze("laps").collect()
+    assert sorted(r.kafka_offset for r in rows) == list(range(6))
