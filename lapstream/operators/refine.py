@@ -52,6 +52,19 @@ def silver(bronze: DataFrame, name: str | Entity) -> DataFrame:
     return valid_rows(bronze, e).select(*e.business_columns).distinct()
 
 
+def message_position(partition: str = "kafka_partition", offset: str = "kafka_offset") -> Column:
+    """(partition, offset) as one exact number that orders like the pair.
+
+    Offsets stay below 10^19, so ``partition * 10^19 + offset`` fits a DECIMAL(38, 0). A single
+    fixed-width key lets Spark pick the earliest message with a hash aggregate instead of
+    sorting every group's rows.
+    """
+    return (
+        F.col(partition).cast("decimal(38,0)") * F.lit(str(10**19)).cast("decimal(38,0)")
+        + F.col(offset).cast("decimal(38,0)")
+    ).cast("decimal(38,0)")
+
+
 def quarantine(bronze: DataFrame, name: str | Entity) -> DataFrame:
     """Distinct rejected tuples, each with the lineage of its earliest message.
 
@@ -60,13 +73,12 @@ def quarantine(bronze: DataFrame, name: str | Entity) -> DataFrame:
     """
     e = entity(name)
     business = e.business_columns
-    first = F.min(F.struct("kafka_partition", "kafka_offset", "kafka_timestamp", "ingested_at"))
+    position = message_position()
     grouped = rejected_rows(bronze, e).groupBy(*business).agg(
-        first.alias("_first"), F.count(F.lit(1)).alias("n_copies")
-    )
-    return grouped.select(
-        *business, *[F.col(f"_first.{c}").alias(c) for c in LINEAGE_COLUMNS], "n_copies"
+        *[F.min_by(c, position).alias(c) for c in LINEAGE_COLUMNS],
+        F.count(F.lit(1)).alias("n_copies"),
     )
+    return grouped.select(*business, *LINEAGE_COLUMNS, "n_copies")
 
 
 def funnel(bronze: DataFrame, name: str | Entity) -> DataFrame:

@@ -1,18 +1,16 @@
 """The silver job: rebuild silver and quarantine tables from all of bronze.
 
 Each run replaces both tables (quarantine too, also when it is empty), so running twice gives
-the same result. Row accounting comes from observed metrics on the two writes, so it costs no
-extra pass over bronze: the clean write counts valid bronze rows in and distinct rows out, the
-quarantine write counts rejected rows in and distinct tuples out.
+the same result. Row accounting costs no extra pass over the data: row counts of parquet bronze
+and of the two tables just written are answered from file footers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lapstream.entities import ENTITIES, Entity, entity
-from lapstream.operators.refine import quarantine, rejected_rows, silver, valid_rows
+from lapstream.operators.refine import quarantine, silver, valid_rows
 from lapstream.plans.concurrent import run_each
 from lapstream.plans.reference_sql import silver_select
 from lapstream.sources.tables import Lakehouse, ParquetFolder
@@ -26,27 +24,15 @@ def refine(bronze: DataFrame, lakehouse: Lakehouse, name: str | Entity) -> dict[
     for layer in ("silver", "quarantine"):
         lakehouse.ensure_namespace(layer)
 
-    valid_in, clean_out = Observation(f"{e.name}_valid_in"), Observation(f"{e.name}_clean_out")
-    clean = (
-        valid_rows(bronze, e)
-        .observe(valid_in, F.count(F.lit(1)).alias("n"))
-        .select(*e.business_columns)
-        .distinct()
-        .observe(clean_out, F.count(F.lit(1)).alias("n"))
-    )
+    clean = valid_rows(bronze, e).select(*e.business_columns).distinct()
     lakehouse.replace(clean, "silver", e.name)
+    lakehouse.replace(quarantine(bronze, e).drop("n_copies"), "quarantine", e.name)
 
-    rejected_in, rejected_out = Observation(f"{e.name}_rej_in"), Observation(f"{e.name}_rej_out")
-    rejects = rejected_rows(bronze, e).observe(rejected_in, F.count(F.lit(1)).alias("n"))
-    rejects = quarantine(rejects, e).drop("n_copies").observe(
-        rejected_out, F.count(F.lit(1)).alias("n")
-    )
-    lakehouse.replace(rejects, "quarantine", e.name)
-
-    n_clean, n_quarantined = clean_out.get["n"], rejected_out.get["n"]
+    n_clean = lakehouse.read("silver", e.name).count()
+    n_quarantined = lakehouse.read("quarantine", e.name).count()
     return {
         "entity": e.name,
-        "n_bronze": valid_in.get["n"] + rejected_in.get["n"],
+        "n_bronze": bronze.count(),
         "n_deduped": n_clean + n_quarantined,
         "n_clean": n_clean,
         "n_quarantined": n_quarantined,
