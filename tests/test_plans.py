@@ -60,3 +60,20 @@ def test_aggregates_combine_before_shuffling(spark, small):
 def test_fact_tables_read_only_what_dedup_needs(spark, small):
     text = plan(marts.fact_pit_stops(staging.staging(silver_tables(spark, small, ["pit_stops"])["pit_stops"], "pit_stops")))
     assert "kafka_" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_no_window_gathers_all_rows_in_one_task(spark, small):
+    from lapstream.plans import replay
+
+    silver = silver_tables(spark, small, ["drivers"])
+    frames = [job(spark, small) for job in (replay.event_timeline_job, replay.event_gaps_job, replay.disturbed_feed_job)]
+    frames.append(marts.mart("dim_driver", silver))
+    seen = 0
+    for df in frames:
+        text = plan(df)
+        for line in text.splitlines():
+            if line.startswith("Arguments: [") and "windowspecdefinition" in line:
+                partition_spec = line.split("], [", 1)[1].split("]", 1)[0]
+                assert partition_spec.strip(), line[:200]
+                seen += 1
+    assert seen >= 4
