@@ -7,9 +7,7 @@ import json
 
 import pytest
 
-from pyspark.sql import functions as F
-
-from lapstream.entities import ENDPOINT_TOPICS, ENTITIES, entity
+from lapstream.entities import ENDPOINT_TOPICS, ENTITIES
 from lapstream.operators import backfill as bf
 from lapstream.operators.refine import silver
 from lapstream.sources.landing import counted_responses
@@ -139,8 +137,6 @@ def test_replay_reproduces_silver(spark, small):
 
 
 def test_batch_that_fails_after_writing_lands_once_on_restart(spark):
-    import pytest as _pytest
-
     class CrashAfterWrite(Lakehouse):
         """Writes a batch, then fails as if the driver died before committing it."""
 
@@ -153,7 +149,7 @@ def test_batch_that_fails_after_writing_lands_once_on_restart(spark):
     now = dt.datetime(2025, 5, 1, 12)
     _write(spark, log.path, [(b"4", _lap(i).encode(), "laps", 0, i, now) for i in range(6)])
     crashing = CrashAfterWrite(spark, root.root, prefix=root.prefix)
-    with _pytest.raises(Exception):
+    with pytest.raises(Exception):
         drain(crashing, log, ["laps"])
     assert root.bronze("laps").count() == 6
     drain(root, log, ["laps"])
