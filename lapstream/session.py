@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,18 @@ def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs keep their work tables and stream checkpoints there, so that a lost executor or a
-    restarted driver finds them again. The folder is never invented here: a machine-local
-    folder would break on a cluster.
+    Jobs keep their work tables, stream checkpoints and DataFrame checkpoints there, so that a
+    lost executor or a restarted driver finds them again. On a cluster the folder must be
+    configured; only a local-mode session without one gets a temporary folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder that every executor can reach"
-        )
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        # In local mode every task runs on this machine, so a local folder is shared by all.
+        folder = tempfile.mkdtemp(prefix="lapstream-")
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
