@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from lapstream.entities import Entity, entity
 from lapstream.session import new_run_dir
+from lapstream.sources.files import make_dirs
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -102,6 +103,8 @@ class Lakehouse:
         e = entity(name)
         self.ensure_namespace("bronze")
         table = self.table_name("bronze", e.name)
+        # An empty folder makes a table that has never received a batch read as zero rows.
+        make_dirs(self.spark, self.location("bronze", e.name))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({e.bronze_schema.toDDL()}) USING parquet "
             f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.location('bronze', e.name)}'"

@@ -155,3 +155,10 @@ def test_batch_that_fails_after_writing_lands_once_on_restart(spark):
     drain(root, log, ["laps"])
     rows = root.bronze("laps").collect()
     assert sorted(r.kafka_offset for r in rows) == list(range(6))
+
+
+def test_new_bronze_table_reads_as_empty(spark):
+    lakehouse = Lakehouse.fresh(spark, "test-empty")
+    lakehouse.ensure_bronze_table("laps")
+    assert lakehouse.bronze("laps").count() == 0
+    assert spark.table(lakehouse.table_name("bronze", "laps")).count() == 0
