@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapstream.functions.payload import arrays_to_json, encode_key, encode_value, top_level_fields
@@ -103,3 +105,38 @@ def test_arrays_to_json_and_field_names(spark):
         [('{"a":1,"b":null,"a":2}',), ("[1]",), ("junk",), (None,)], "v string"
     ).select(top_level_fields(F.col("v")).alias("f"))
     assert [r.f for r in fields.collect()] == [["a", "b"], None, None, None]
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    moments=st.lists(
+        st.tuples(
+            st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 12, 31)),
+            st.integers(-14 * 60, 14 * 60),
+            st.sampled_from(["offset", "Z", "none"]),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_time_text_matches_python_parsing(spark, moments):
+    texts = []
+    for moment, minutes, style, fraction in moments:
+        moment = moment if fraction else moment.replace(microsecond=0)
+        text = moment.isoformat()
+        if style == "Z":
+            text += "Z"
+        elif style == "offset":
+            sign = "-" if minutes < 0 else "+"
+            text += f"{sign}{abs(minutes) // 60:02d}:{abs(minutes) % 60:02d}"
+        texts.append(text)
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", wall_time("t").alias("w"), utc_time("t").alias("u")
+    ).collect()
+    for r in rows:
+        parsed = dt.datetime.fromisoformat(r.t.replace("Z", "+00:00"))
+        assert r.w == parsed.replace(tzinfo=None)
+        if parsed.tzinfo is not None:
+            parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert r.u == parsed

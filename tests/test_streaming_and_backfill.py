@@ -162,3 +162,14 @@ def test_new_bronze_table_reads_as_empty(spark):
     lakehouse.ensure_bronze_table("laps")
     assert lakehouse.bronze("laps").count() == 0
     assert spark.table(lakehouse.table_name("bronze", "laps")).count() == 0
+
+
+def test_first_sessions_takes_n_in_order(spark, medium):
+    responses = ParquetFolder(spark, medium).table("api_responses")
+    listed = sorted(
+        (r.year, r.session_key) for r in bf.listed_sessions(counted_responses(responses)).collect()
+    )
+    for n in (1, 3, len(listed) + 5):
+        rows = bf.first_sessions(responses, n=n).orderBy("rank").collect()
+        assert [(r.year, r.session_key) for r in rows] == listed[:n]
+        assert [r.rank for r in rows] == list(range(1, min(n, len(listed)) + 1))
