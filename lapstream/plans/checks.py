@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapstream.entities import ENTITIES
 from lapstream.operators import diagnostics as diag
 from lapstream.operators import quality, refine
-from lapstream.plans.reference_sql import cols, silver_with
+from lapstream.plans.expected_sql import cols, silver_with
 from lapstream.plans.silver import silver_tables
 from lapstream.sources.tables import ParquetFolder
 from lapstream.sources.topics import FileTopicLog
@@ -92,7 +92,7 @@ def session_time_span_job(spark: SparkSession, folder: str) -> DataFrame:
     return diag.session_time_span(silver["sessions"], silver["meetings"])
 
 
-# Reference SQL for the checks.
+# Expected rows as SQL for the checks.
 def _rule_sql(rule: quality.RangeRule) -> str:
     scope = f"({rule.scope}) AND " if rule.scope else ""
     outside = f"{scope}NOT ({rule.column} BETWEEN {rule.low} AND {rule.high})"

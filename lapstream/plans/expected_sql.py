@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what the jobs compute.
+"""Building blocks of the expected-rows SQL that states what the jobs compute.
 
-The reference SQL is plain SQL over the landed tables (registered as views under their own
+The expected-rows SQL is plain SQL over the landed tables (registered as views under their own
 names) and is used to test the Spark jobs against an independent engine. Each job module keeps
 its statements as top-level constants next to the job; this module only holds the shared parts.
 """

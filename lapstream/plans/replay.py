@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapstream.entities import TIMED_ENTITIES, entity
 from lapstream.operators import timeline as tl
-from lapstream.plans.reference_sql import silver_with
+from lapstream.plans.expected_sql import silver_with
 from lapstream.plans.silver import silver_tables
 
 FEED_COLUMNS = ("session_key", "arrival", "seq", "is_copy", "is_delayed")
@@ -42,7 +42,7 @@ def timed_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return tl.timed_records(_silver(spark, folder))
 
 
-# Reference SQL. Gaps depend only on the sorted event times of a session, so ties in the
+# Expected rows as SQL. Gaps depend only on the sorted event times of a session, so ties in the
 # event order do not change them.
 def _timed(name: str) -> str:
     col = entity(name).event_time

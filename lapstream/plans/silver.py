@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.operators.refine import quarantine, silver, valid_rows
 from lapstream.plans.concurrent import run_each
-from lapstream.plans.reference_sql import silver_select
+from lapstream.plans.expected_sql import silver_select
 from lapstream.sources.tables import Lakehouse, ParquetFolder
 
 FUNNEL_SCHEMA = "entity string, n_bronze bigint, n_deduped bigint, n_clean bigint, n_quarantined bigint"
@@ -105,5 +105,5 @@ def silver_team_radio_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_silver(spark, folder, "team_radio")
 
 
-# Reference SQL: the silver rows of each entity.
+# Expected rows as SQL: the silver rows of each entity.
 SILVER_SQL = {name: silver_select(name) for name in ENTITIES}

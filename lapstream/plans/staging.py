@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.functions.times import wall_time
-from lapstream.plans.reference_sql import silver_with, staging_select
+from lapstream.plans.expected_sql import silver_with, staging_select
 
 
 def staging(silver: DataFrame, name: str | Entity) -> DataFrame:
@@ -79,7 +79,7 @@ def stg_team_radio_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_staging(spark, folder, "team_radio")
 
 
-# Reference SQL: the staging view of each entity over its silver rows.
+# Expected rows as SQL: the staging view of each entity over its silver rows.
 STAGING_SQL = {
     name: f"{silver_with(name)} {staging_select(name)}" for name in ENTITIES
 }

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of parquet tables and compare with Spark rows."""
+"""Run expected-rows SQL in DuckDB over a folder of parquet tables and compare with Spark rows."""
 
 from __future__ import annotations
 
