@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from operator import itemgetter
 
 import pytest
 
@@ -108,8 +109,7 @@ def test_backfill_messages_against_python(spark, data_dir, scale):
          json.loads(bytes(m.value).decode()))
         for m in bf.backfill_messages(responses).collect()
     ]
-    key = lambda t: (t[0], t[1], t[2])
-    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert sorted(got, key=itemgetter(0, 1, 2)) == sorted(expected, key=itemgetter(0, 1, 2))
     assert len(got) > 0
 
 
@@ -173,3 +173,21 @@ def test_first_sessions_takes_n_in_order(spark, medium):
         rows = bf.first_sessions(responses, n=n).orderBy("rank").collect()
         assert [(r.year, r.session_key) for r in rows] == listed[:n]
         assert [r.rank for r in rows] == list(range(1, min(n, len(listed)) + 1))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_session_listing_messages_against_python(spark, data_dir, scale):
+    responses = ParquetFolder(spark, f"{data_dir}/{scale}").table("api_responses")
+    expected = []
+    for r in _counted_in_python(responses.collect()):
+        if r.endpoint != "sessions":
+            continue
+        for i, rec in enumerate(_array(r.body) or [], start=1):
+            key = rec.get("session_key") if "session_key" in rec else r.session_key
+            expected.append((r.query, i, "sessions", None if key is None else str(key), rec))
+    got = [
+        (m.query, m.ordinal, m.topic, None if m.key is None else bytes(m.key).decode(),
+         json.loads(bytes(m.value).decode()))
+        for m in bf.session_listing_messages(responses).collect()
+    ]
+    assert sorted(got, key=itemgetter(0, 1)) == sorted(expected, key=itemgetter(0, 1))
