@@ -191,3 +191,18 @@ def test_session_listing_messages_against_python(spark, data_dir, scale):
         for m in bf.session_listing_messages(responses).collect()
     ]
     assert sorted(got, key=itemgetter(0, 1)) == sorted(expected, key=itemgetter(0, 1))
+
+
+def test_landed_files_read_one_row_per_record(spark, medium):
+    from pyspark.sql import functions as F
+
+    from lapstream.sources.landing import read_landed
+
+    responses = counted_responses(ParquetFolder(spark, medium).table("api_responses"))
+    laps = responses.filter((F.col("endpoint") == "laps") & F.json_array_length("body").isNotNull())
+    folder = Lakehouse.fresh(spark, "test-landing").root
+    laps.select("landed_path", "body").write.partitionBy("landed_path").text(folder)
+    landed = read_landed(spark, f"{folder}/*/*.txt", "laps")
+    expected = laps.agg(F.sum(F.json_array_length("body"))).first()[0]
+    assert landed.count() == expected > 0
+    assert landed.columns == ENTITIES["laps"].business_columns
