@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapstream.entities import ENTITIES, Entity, entity
 from lapstream.operators.refine import quarantine, silver, valid_rows
 from lapstream.plans.concurrent import run_each
-from lapstream.plans.expected_sql import silver_select
+from lapstream.plans.expected_sql import cols, silver_select
 from lapstream.sources.tables import Lakehouse, ParquetFolder
 
 FUNNEL_SCHEMA = "entity string, n_bronze bigint, n_deduped bigint, n_clean bigint, n_quarantined bigint"
@@ -65,6 +65,13 @@ def run_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return lakehouse.read("silver", name)
 
 
+def run_quarantine(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Refine one entity into a fresh lakehouse; returns the quarantine table as written."""
+    lakehouse = Lakehouse.fresh(spark, f"quarantine-{name}")
+    refine(ParquetFolder(spark, folder).bronze(name), lakehouse, name)
+    return lakehouse.read("quarantine", name)
+
+
 def silver_meetings_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_silver(spark, folder, "meetings")
 
@@ -105,5 +112,52 @@ def silver_team_radio_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_silver(spark, folder, "team_radio")
 
 
+
+def quarantine_meetings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "meetings")
+
+def quarantine_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "sessions")
+
+def quarantine_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "drivers")
+
+def quarantine_laps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "laps")
+
+def quarantine_positions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "positions")
+
+def quarantine_pit_stops_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "pit_stops")
+
+def quarantine_stints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "stints")
+
+def quarantine_weather_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "weather")
+
+def quarantine_race_control_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "race_control")
+
+def quarantine_team_radio_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_quarantine(spark, folder, "team_radio")
+
+
 # Expected rows as SQL: the silver rows of each entity.
 SILVER_SQL = {name: silver_select(name) for name in ENTITIES}
+
+
+def _quarantine_sql(name: str) -> str:
+    e = entity(name)
+    missing = " OR ".join(f"{c} IS NULL" for c in e.required)
+    return (
+        f"SELECT {cols(e.business_columns)}, kafka_partition, kafka_offset, kafka_timestamp, "
+        f"ingested_at FROM {e.name} WHERE {missing} "
+        f"QUALIFY row_number() OVER (PARTITION BY {cols(e.business_columns)} "
+        f"ORDER BY kafka_partition, kafka_offset) = 1"
+    )
+
+
+# Expected rows as SQL: each quarantined tuple once, with the lineage of its earliest message.
+QUARANTINE_SQL = {name: _quarantine_sql(name) for name in ENTITIES}
