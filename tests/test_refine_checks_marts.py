@@ -163,3 +163,12 @@ def test_export_writes_arrays_as_json_text(spark, small):
     sample = written.filter("segments_sector_1 IS NOT NULL").first().segments_sector_1
     assert sample.startswith("[") and " " not in sample
     assert written.count() == laps.count()
+
+
+def test_refine_of_empty_bronze_writes_empty_tables(spark):
+    lakehouse = Lakehouse.fresh(spark, "test-empty-refine")
+    lakehouse.ensure_bronze_table("weather")
+    counts = refine_job(lakehouse.bronze("weather"), lakehouse, "weather")
+    assert counts == {"entity": "weather", "n_bronze": 0, "n_deduped": 0, "n_clean": 0, "n_quarantined": 0}
+    assert lakehouse.read("silver", "weather").columns == entity("weather").business_columns
+    assert lakehouse.read("quarantine", "weather").count() == 0
