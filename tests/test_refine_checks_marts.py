@@ -172,3 +172,13 @@ def test_refine_of_empty_bronze_writes_empty_tables(spark):
     assert counts == {"entity": "weather", "n_bronze": 0, "n_deduped": 0, "n_clean": 0, "n_quarantined": 0}
     assert lakehouse.read("silver", "weather").columns == entity("weather").business_columns
     assert lakehouse.read("quarantine", "weather").count() == 0
+
+
+def test_export_of_empty_silver_counts_zero(spark):
+    from lapstream.plans.export import Warehouse, export
+
+    empty = spark.createDataFrame([], entity("laps").schema)
+    warehouse = Warehouse("parquet", root=Lakehouse.fresh(spark, "test-empty-export").root)
+    assert export(empty, "laps", warehouse) == 0
+    assert export(empty.filter("lap_number > 0"), "laps", warehouse) == 0
+    assert warehouse.read(spark, "LAPS").count() == 0
