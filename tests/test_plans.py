@@ -63,10 +63,10 @@ def test_fact_tables_read_only_what_dedup_needs(spark, small):
 
 
 def test_no_window_gathers_all_rows_in_one_task(spark, small):
-    from lapstream.plans import replay
+    from lapstream.plans import timeline
 
     silver = silver_tables(spark, small, ["drivers"])
-    frames = [job(spark, small) for job in (replay.event_timeline_job, replay.event_gaps_job, replay.disturbed_feed_job)]
+    frames = [job(spark, small) for job in (timeline.event_timeline_job, timeline.event_gaps_job, timeline.disturbed_feed_job)]
     frames.append(marts.mart("dim_driver", silver))
     seen = 0
     for df in frames:
