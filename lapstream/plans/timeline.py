@@ -1,4 +1,4 @@
-"""Replay jobs over silver: the event timeline, its pacing, and a disturbed feed."""
+"""Timeline jobs over silver: the ordered event sequence, its pacing, and a disturbed feed."""
 
 from __future__ import annotations
 
