@@ -56,6 +56,14 @@ def test_decode_unusable_values_give_all_null_rows(spark, value):
     assert row.kafka_timestamp == T0 and row.ingested_at is not None
 
 
+def test_decode_survives_invalid_utf8(spark):
+    # Made-up corrupted bytes for the test.
+    rows = [(None, b"\xff\xfe{\"lap_number\": 1}", "laps", 0, 0, T0), (None, b"{\"lap_number\": \xc3}", "laps", 0, 1, T0)]
+    out = decode(spark.createDataFrame(rows, RECORD_SCHEMA), "laps").orderBy("kafka_offset").collect()
+    assert [r.lap_number for r in out] == [None, None]
+    assert [r.kafka_offset for r in out] == [0, 1]
+
+
 def test_wall_and_utc_time(spark):
     df = spark.createDataFrame(
         [("2024-12-08T13:03:35+04:00",), ("2024-03-02T15:03:35.123000+00:00",),
