@@ -34,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
         "--warehouse-option", action="append", default=[], metavar="KEY=VALUE",
         help="warehouse connection option (repeatable)",
     )
+    run.add_argument(
+        "--parallel-jobs", type=int, default=4, help="table jobs in flight at once (default 4)"
+    )
     args = parser.parse_args(argv)
 
     spark = with_recommended_conf(SparkSession.builder.appName("lapstream-refresh")).getOrCreate()
@@ -43,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.warehouse_format:
         options = dict(item.split("=", 1) for item in args.warehouse_option)
         warehouse = Warehouse(args.warehouse_format, root=args.warehouse_root, options=options)
-    refresh(spark, lake, topics, warehouse).orderBy("entity").show(truncate=False)
+    funnel = refresh(spark, lake, topics, warehouse, max_workers=args.parallel_jobs)
+    funnel.orderBy("entity").show(truncate=False)
 
 
 if __name__ == "__main__":
