@@ -22,6 +22,8 @@ from lapstream.session import shared_dir
 # SAMPLE_ROWS / FREQUENT contents are salted, so their table is small enough to broadcast.
 SAMPLE_ROWS = 20_000
 FREQUENT = 10
+# Characters of a content that decide its range before its hash does.
+BEGINNING = 32
 
 
 def _sorted_runs(docs: DataFrame, id_column: str, text_column: str, *, whole_rows: bool) -> DataFrame:
@@ -51,17 +53,21 @@ def _sorted_runs(docs: DataFrame, id_column: str, text_column: str, *, whole_row
     rows = rows.withColumn("salt", F.pmod(F.xxhash64("id", "length"), F.col("salts"))).drop(
         "frequent", "salts"
     )
-    run = Window.partitionBy("content", "salt").orderBy(
+    # Splitters are sampled from short keys: how a content begins, then its hash.
+    rows = rows.withColumn("begins", F.substring("content", 1, BEGINNING)).withColumn(
+        "hashed", F.xxhash64("content")
+    )
+    run = Window.partitionBy("begins", "hashed", "content", "salt").orderBy(
         F.col("length").desc(), F.col("id").asc_nulls_last()
     )
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.repartitionByRange("content", "salt")
+        rows.repartitionByRange("begins", "hashed", "salt")
         .withColumn("place", F.row_number().over(run))
         .withColumn("head", F.first("id").over(whole_run))
         .withColumn("run_rows", F.count(F.lit(1)).over(whole_run))
         .withColumn("digest", F.sha2("content", 256))
-        .drop("content")
+        .drop("content", "begins", "hashed")
     )
 
 

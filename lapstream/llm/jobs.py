@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapstream.llm import byte_bpe, content_sort, divergence, interleave, mixture, token_files
+from lapstream.llm import (
+    byte_bpe,
+    content_sort,
+    divergence,
+    fuzzy_lines,
+    interleave,
+    mixture,
+    near_duplicates,
+    token_files,
+)
 from lapstream.llm.columns import word_count
 from lapstream.session import new_run_dir
 
@@ -82,3 +91,13 @@ def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def fuzzy_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every document that nearly repeat one elsewhere in the corpus."""
+    return fuzzy_lines.repeated_lines(documents(spark, folder))
