@@ -20,6 +20,7 @@ from lapstream.llm import (
     mixture,
     near_duplicates,
     token_files,
+    toxicity,
 )
 from lapstream.llm.columns import word_count
 from lapstream.session import new_run_dir
@@ -101,3 +102,17 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every document that nearly repeat one elsewhere in the corpus."""
     return fuzzy_lines.repeated_lines(documents(spark, folder))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of each document being toxic, learned from three quarters of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    lexicon = toxicity.learn(toxicity.training_rows(docs, labels))
+    return toxicity.score(docs, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )

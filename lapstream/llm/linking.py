@@ -1,10 +1,11 @@
 """Groups of similar sets among the members of shared buckets, without comparing all pairs.
 
 Two sets that fall into a bucket together may be similar. In a bucket of many members, comparing all pairs would
-take the square of its size. Instead, all members are compared with the bucket's smallest one first, which
-joins most of a group of near copies at once. Members outside its component are then compared with
-all others in turn, more of them in each round, until every bucket is used up or lies in one component. So
-every pair is either compared in full or known to be connected, and no link is lost.
+take the square of its size. Instead, all members are compared first with the one that meets most others in
+its buckets, such as the original of many edited copies, which joins most of the group at once. Members that are
+still outside are then compared with the others in turn, more of them in each round, until every bucket is used up
+or lies in one component. So every pair is either compared in full, or known to be connected or too far
+apart, and no link is lost.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 from lapstream.llm.components import connected_components
 from lapstream.session import shared_dir
 
-
-# Tables of keys with at most this many rows, some 50 MB, may be broadcast.
+# Tables of keys with at most this many rows, some 50 MB, may be broadcast; so may sets with as many items.
 SMALL_ROWS = 1_000_000
 
 
@@ -33,58 +33,72 @@ def similar_groups(
 ) -> DataFrame:
     """``node`` and ``component`` of all sets linked by a Jaccard similarity of ``percent`` or more.
 
-    ``buckets`` has a row (``bucket``, ``id``, ``size``) for every bucket that a set of ``size`` items is in.
+    ``buckets`` has a row (``bucket``, ``id``) for every bucket that a set is in; rows may repeat.
     ``items_of`` takes a table of ids and returns their ``id`` and ``items``, an array of distinct
     numbers. Sets that are the smallest of their component, or linked with none, are not listed.
     """
     shared_dir(buckets.sparkSession)
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    members = buckets.join(shared.filter("first < last").select("bucket"), "bucket").checkpoint()
-    items = items_of(members.select("id").distinct()).checkpoint()
+    ends = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    members = buckets.join(small(ends.filter("first < last").select("bucket")), "bucket").distinct().checkpoint()
+    items = items_of(members.select("id").distinct()).withColumn("size", F.size("items")).checkpoint()
+    meetings = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
+    # The fraction keeps the order of equally central members the same in all buckets.
+    central = members.join(meetings, "bucket").groupBy("id").agg(F.sum("met").alias("met")).select(
+        "id", (F.col("met") + F.pmod(F.xxhash64("id"), F.lit(1024)) / 1024).alias("central")
+    )
+    members = members.join(central, "id").checkpoint()
     linked, centres_a_bucket = None, 1
     while True:
         if linked is None:
             labelled = members.withColumn("label", F.col("id"))
         else:
             labelled = members.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
-                "bucket", "id", "size", F.coalesce("component", "id").alias("label")
+                "bucket", "id", "central", F.coalesce("component", "id").alias("label")
             )
-        # Only buckets that still hold several components are open.
-        spread = labelled.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last"))
-        members = labelled.join(spread.filter("first < last").select("bucket", "first"), "bucket").checkpoint()
-        if members.isEmpty():
-            return linked if linked is not None else members.selectExpr("id node", "id component")
-        first_round = linked is None
-        candidates = members.filter("id = first" if first_round else "label <> first")
+        # Only buckets that still hold several components are open; the main one holds the most central member.
+        spread = labelled.groupBy("bucket").agg(
+            F.min("label").alias("first"), F.max("label").alias("last"), F.max_by("label", "central").alias("main")
+        )
+        open_ = labelled.join(spread.filter("first < last").select("bucket", "main"), "bucket").checkpoint()
+        if open_.isEmpty():
+            return linked if linked is not None else open_.selectExpr("id node", "id component")
+        candidates = open_ if linked is None else open_.filter("label <> main")
         slot = F.pmod(F.xxhash64("id", F.lit(centres_a_bucket)), F.lit(centres_a_bucket))
-        centres = candidates.groupBy("bucket", slot.alias("slot")).agg(F.min("id").alias("centre"))
-        chosen = members.join(
-            centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"]
-        ).selectExpr("bucket", "id centre", "size centre_size", "label centre_label")
-        pairs = (
-            members.join(chosen, "bucket")
-            .filter("label <> centre_label")
-            # Sets that differ more in size can't be similar enough.
-            .filter(F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent)
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-            .distinct()
+        centres = (
+            candidates.groupBy("bucket", slot.alias("slot"))
+            .agg(F.max_by("id", "central").alias("centre"), F.max_by("label", "central").alias("centre_label"))
+            .drop("slot")
+            .checkpoint()
         )
+        pairs = open_.join(centres, "bucket").filter("label <> centre_label").select("id", "centre").distinct()
         links = _similar(pairs, items, percent)
         if linked is not None:
             links = links.unionAll(linked.selectExpr("node a", "component b"))
         linked = connected_components(links)
-        # A centre has met every other member of its bucket and is done there.
-        members = members.join(
-            chosen.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"
-        ).select("bucket", "id", "size") if not first_round else members.select("bucket", "id", "size")
+        # A centre has met every other member of its bucket and is done there, unless it stands for the main component.
+        done = centres.selectExpr("bucket", "centre id")
+        members = open_.select("bucket", "id", "central")
+        if centres_a_bucket > 1:
+            members = members.join(done, ["bucket", "id"], "left_anti")
         centres_a_bucket *= 4
 
 
 def _similar(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, compared in full."""
-    both = pairs.join(items.selectExpr("id a", "items items_a"), "a").join(
-        items.selectExpr("id b", "items items_b"), "b"
+    pairs = pairs.checkpoint()
+    centres = items.join(pairs.select(F.col("centre").alias("id")).distinct(), "id", "left_semi").selectExpr(
+        "id centre", "items centre_items", "size centre_size"
+    )
+    # Centres are few; their sets travel to the others if they are small enough together.
+    if (centres.agg(F.sum("centre_size")).first()[0] or 0) <= SMALL_ROWS:
+        centres = F.broadcast(centres)
+    both = items.join(small(pairs), "id").join(centres, "centre")
+    # Sets that differ more in size can't be similar enough.
+    both = both.filter(
+        F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
+    )
+    common = F.size(F.array_intersect("items", "centre_items"))
+    both = both.select("id", "centre", common.alias("common"), (F.col("size") + F.col("centre_size")).alias("sizes"))
+    return both.filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).selectExpr(
+        "id a", "centre b"
     )
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    both = both.select("a", "b", common.alias("common"), (F.size("items_a") + F.size("items_b")).alias("sizes"))
-    return both.filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")

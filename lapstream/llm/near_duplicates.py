@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, *, id_column: str =
     classes = described.filter("size > 0").groupBy(*same).agg(F.min("id").alias("class")).checkpoint()
     # One document stands for all with the same set.
     standing = described.join(classes.select(F.col("class").alias("id")).filter("id is not null"), "id", "left_semi")
-    buckets = standing.filter("size > 0").select("id", "size", F.explode("bands").alias("bucket")).distinct()
+    buckets = standing.filter("size > 0").select("id", F.explode("bands").alias("bucket"))
 
     def items_of(ids: DataFrame) -> DataFrame:
         return rows.join(small(ids), "id", "left_semi").mapInArrow(_itemised, "id long, items array<long>")
