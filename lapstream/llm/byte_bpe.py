@@ -196,7 +196,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(rank_file)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             tokens = pa.array(bpe.encode(text_array(batch, "text")), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), tokens], [id_column, "tokens"])
 

@@ -17,6 +17,7 @@ from lapstream.llm import (
     divergence,
     fuzzy_lines,
     interleave,
+    language_model,
     mixture,
     near_duplicates,
     token_files,
@@ -116,3 +117,12 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document, learned from nine tenths of them."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model, counts = language_model.learn(docs.filter(~held_out), tokenizer_file("word_bpe_49k.json"))
+    scored = language_model.score(docs, model, counts)
+    return scored.withColumn("held_out", held_out)
