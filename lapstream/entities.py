@@ -302,3 +302,8 @@ def entity(name_or_entity: str | Entity) -> Entity:
         return ENTITIES[name_or_entity]
     except KeyError:
         raise ValueError(f"unknown entity {name_or_entity!r}; known: {sorted(ENTITIES)}") from None
+
+# Number fields of any entity that may hold NaN.
+DOUBLE_FIELDS = sorted(
+    {f.name for e in ENTITIES.values() for f in e.schema.fields if isinstance(f.dataType, T.DoubleType)}
+)

@@ -10,10 +10,37 @@ from pyspark.sql import types as T
 def parse_payload(value: Column, schema: T.StructType) -> Column:
     """Parse a UTF-8 JSON message value into a struct of ``schema``.
 
-    Parsing is permissive: a field of the wrong type is NULL on its own, unknown fields are
-    ignored, and a NULL, empty, unparseable or non-object value gives a struct of NULLs.
+    A field of the wrong type is NULL on its own and unknown fields are ignored. A value that is NULL,
+    empty or anything but one JSON object gives NULL, whose fields are NULL too.
     """
-    return F.from_json(value.cast("string"), schema)
+    return _one_object(value, schema)
+
+
+def _one_object(value: Column, kind: T.DataType) -> Column:
+    """The JSON object that is all of ``value``, as ``kind``; NULL if it is anything else.
+
+    The reader stops after a first value, so text behind it would go unnoticed. Read as the only
+    element of an array, it can't. Bare NaN and infinities are numbers, but strings that spell them are not: they are
+    only allowed for values that can't be read without them.
+    """
+    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+
+    def read(non_numeric: str) -> Column:
+        options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": non_numeric}
+        found = F.from_json(text, T.ArrayType(kind), options)
+        return F.when(F.array_size(found) == 1, found[0])
+
+    return F.coalesce(read("false"), read("true"))
+
+
+def bare_numbers(json: Column, fields: list[str]) -> Column:
+    """JSON text in which NaN and infinities of the number ``fields`` are bare, as they arrive.
+
+    Spark writes them as strings, which a reader takes for text.
+    """
+    if not fields:
+        return json
+    return F.regexp_replace(json, f'("(?:{"|".join(fields)})":)"(NaN|-?Infinity)"', "$1$2")
 
 
 def encode_value(*columns: str | Column) -> Column:
@@ -34,7 +61,8 @@ def encode_key(column: str | Column) -> Column:
 
 def top_level_fields(value: Column) -> Column:
     """Distinct top-level field names of a JSON object, or NULL for anything that is not one."""
-    return F.array_distinct(F.json_object_keys(value.cast("string")))
+    fields = _one_object(value, T.MapType(T.StringType(), T.StringType()))
+    return F.array_distinct(F.map_keys(fields))
 
 
 def arrays_to_json(df: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What counts as ISO-8601: a date, perhaps with a time, and that perhaps with Z or an offset.
+_ISO = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
 # Trailing UTC offset of an ISO-8601 date-time: sign, hours and optional minutes.
 _OFFSET = r"[T ][0-9:.,]*([+-])([0-9]{2}):?([0-9]{2})?$"
 
@@ -25,7 +27,12 @@ def wall_time(text: str | Column) -> Column:
     cast should: a silent NULL would hide a broken feed.
     """
     c = _col(text)
-    return F.when(c == "", F.lit(None).cast("timestamp_ntz")).otherwise(c.cast("timestamp_ntz"))
+    strange = F.raise_error(F.concat(F.lit("not an ISO-8601 time: "), c)).cast("timestamp_ntz")
+    return (
+        F.when(c.isNull() | (c == ""), F.lit(None).cast("timestamp_ntz"))
+        .when(c.rlike(_ISO), c.cast("timestamp_ntz"))
+        .otherwise(strange)
+    )
 
 
 def utc_time(text: str | Column) -> Column:

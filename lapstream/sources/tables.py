@@ -130,6 +130,8 @@ class Lakehouse:
         self.ensure_bronze_table(e)
         rows = conform(df, e.bronze_schema)
         rows.write.mode("overwrite").parquet(f"{self.location('bronze', e.name)}/{batch}")
+        # Sessions keep a table's file list; without this, the batch would be missing by name.
+        self.spark.sql(f"REFRESH TABLE {self.table_name('bronze', e.name)}")
 
     # -- replaced layers --------------------------------------------------------------------
     def replace(self, df: DataFrame, layer: str, name: str) -> str:

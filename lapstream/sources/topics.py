@@ -101,13 +101,10 @@ class FileTopicLog:
 class KafkaTopics:
     """Kafka topics reached through Spark's Kafka connector (which must be on the classpath).
 
-    Streams read at most ``max_offsets_per_trigger`` messages per micro-batch (ten million by
-    default, about 10 GB of 1 KB messages), so draining a large backlog runs as a series of
-    bounded batches, each committed on its own, rather than one batch the size of the backlog.
+    With ``max_offsets_per_trigger`` a stream reads at most so many messages per micro-batch, and a large
+    backlog drains as a series of batches, each committed on its own; without it, as one.
     """
 
-    DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10_000_000
-
     def __init__(self, spark: SparkSession, bootstrap_servers: str, **options: str):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": bootstrap_servers, **options}
@@ -124,8 +121,8 @@ class KafkaTopics:
             self.spark.readStream.format("kafka").options(**self.options)
             .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
         )
-        limit = max_offsets_per_trigger or self.DEFAULT_MAX_OFFSETS_PER_TRIGGER
-        reader = reader.option("maxOffsetsPerTrigger", limit)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load().select(*RECORD_COLUMNS)
 
     def publish(self, messages: DataFrame, order: list[str] | None = None) -> None:
