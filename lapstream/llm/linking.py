@@ -1,18 +1,20 @@
 """Groups of similar sets among the members of shared buckets, without comparing all pairs.
 
 Two sets that fall into a bucket together may be similar. In a bucket of many members, comparing all pairs would
-take the square of its size. Instead, all members are compared first with the one that meets most others in
-its buckets, such as the original of many edited copies, which joins most of the group at once. Members that are
-still outside are then compared with the others in turn, more of them in each round, until every bucket is used up
-or lies in one component. So every pair is either compared in full, or known to be connected or too far
-apart, and no link is lost.
+take the square of its size. Instead, all members are first compared with the bucket's centre, the one that meets
+most others in its buckets, such as the original of many edited copies. This joins most of the group at once.
+
+A pair that is still apart can only be similar in two ways. Either both have an item in common that the centre
+lacks, such as the same edit; then they meet again in a much smaller bucket of that item. Or what each shares with
+the centre is enough by itself, which their sizes tell; then they are compared. So every pair is either compared in
+full, or known to be connected or too far apart, and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapstream.llm.components import connected_components
@@ -20,6 +22,8 @@ from lapstream.session import shared_dir
 
 # Tables of keys with at most this many rows, some 50 MB, may be broadcast; so may sets with as many items.
 SMALL_ROWS = 1_000_000
+# In buckets of up to this many members, those that their centre leaves apart are compared with each other.
+FEW = 8
 
 
 def small(keys: DataFrame) -> DataFrame:
@@ -45,46 +49,98 @@ def similar_groups(
     # The fraction keeps the order of equally central members the same in all buckets.
     central = members.join(meetings, "bucket").groupBy("id").agg(F.sum("met").alias("met")).select(
         "id", (F.col("met") + F.pmod(F.xxhash64("id"), F.lit(1024)) / 1024).alias("central")
-    )
-    members = members.join(central, "id").checkpoint()
-    linked, centres_a_bucket = None, 1
-    while True:
-        if linked is None:
-            labelled = members.withColumn("label", F.col("id"))
-        else:
-            labelled = members.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
-                "bucket", "id", "central", F.coalesce("component", "id").alias("label")
-            )
-        # Only buckets that still hold several components are open; the main one holds the most central member.
-        spread = labelled.groupBy("bucket").agg(
-            F.min("label").alias("first"), F.max("label").alias("last"), F.max_by("label", "central").alias("main")
+    ).checkpoint()
+    linked = members.selectExpr("id node", "id component").limit(0)
+    while not members.isEmpty():
+        centres = members.join(central, "id").groupBy("bucket").agg(
+            F.max_by("id", F.struct("central", "id")).alias("centre"), (F.count(F.lit(1)) > FEW).alias("many")
+        )
+        members = members.join(centres, "bucket").filter("id <> centre").checkpoint()
+        met = _compared(members.groupBy("id", "centre").agg(F.max("many").alias("many")), items, percent).checkpoint()
+        linked = _joined(linked, met.filter("similar"))
+
+        # Only buckets that still hold several components are open.
+        labelled = _labelled(_labelled(members, linked, "id", "label"), linked, "centre", "main")
+        open_ = labelled.filter("label <> main").select("bucket").distinct()
+        apart = labelled.join(open_, "bucket").checkpoint()
+        pairs = _pairs(apart.filter("not many"))
+        crowd = apart.filter("many").select("id", "centre", "label", "main").distinct().join(
+            met.select("id", "centre", "size", "common", "own"), ["id", "centre"]
+        ).checkpoint()
+        pairs = pairs.unionAll(_near_centre(crowd, percent))
+        again = crowd.select("id", "label", "centre", F.explode("own").alias("item")).select(
+            F.xxhash64("centre", "item").alias("bucket"), "id", "label"
         )
-        open_ = labelled.join(spread.filter("first < last").select("bucket", "main"), "bucket").checkpoint()
-        if open_.isEmpty():
-            return linked if linked is not None else open_.selectExpr("id node", "id component")
-        candidates = open_ if linked is None else open_.filter("label <> main")
-        slot = F.pmod(F.xxhash64("id", F.lit(centres_a_bucket)), F.lit(centres_a_bucket))
-        centres = (
-            candidates.groupBy("bucket", slot.alias("slot"))
-            .agg(F.max_by("id", "central").alias("centre"), F.max_by("label", "central").alias("centre_label"))
-            .drop("slot")
-            .checkpoint()
+        counts = again.groupBy("bucket").agg(
+            F.min("label").alias("first"), F.max("label").alias("last"), (F.count(F.lit(1)) > FEW).alias("many")
         )
-        pairs = open_.join(centres, "bucket").filter("label <> centre_label").select("id", "centre").distinct()
-        links = _similar(pairs, items, percent)
-        if linked is not None:
-            links = links.unionAll(linked.selectExpr("node a", "component b"))
-        linked = connected_components(links)
-        # A centre has met every other member of its bucket and is done there, unless it stands for the main component.
-        done = centres.selectExpr("bucket", "centre id")
-        members = open_.select("bucket", "id", "central")
-        if centres_a_bucket > 1:
-            members = members.join(done, ["bucket", "id"], "left_anti")
-        centres_a_bucket *= 4
-
-
-def _similar(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, compared in full."""
+        again = again.join(counts.filter("first < last").select("bucket", "many"), "bucket").checkpoint()
+        pairs = pairs.unionAll(_pairs(again.filter("not many"))).distinct()
+        linked = _joined(linked, _compared(pairs.withColumn("many", F.lit(False)), items, percent).filter("similar"))
+        members = again.filter("many").select("bucket", "id").distinct()
+    return linked
+
+
+def _joined(linked: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("id a", "centre b").unionAll(linked.selectExpr("node a", "component b")))
+
+
+def _labelled(rows: DataFrame, linked: DataFrame, column: str, label: str) -> DataFrame:
+    """The rows with the component that the set in ``column`` belongs to."""
+    found = linked.select(F.col("node").alias(column), F.col("component").alias(label))
+    return rows.join(found, column, "left").withColumn(label, F.coalesce(label, column))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """All pairs from different components within buckets of few members."""
+    others = members.select("bucket", F.col("id").alias("centre"), F.col("label").alias("other"))
+    return members.select("bucket", "id", "label").join(others, "bucket").filter("id < centre and label <> other").select("id", "centre")
+
+
+def _near_centre(crowd: DataFrame, percent: int) -> DataFrame:
+    """The pairs around a centre that can be similar by what they share with it alone.
+
+    They have at most the smaller of both shares in common. So a partner's size lies between ``percent`` of the
+    set's own and what its share allows; sizes are matched in steps of 2 %.
+    """
+    step = lambda size: F.floor(F.log(size) * 50).cast("int")
+    whole = 1 + 100 / percent
+    outside = crowd.filter("label <> main").filter(F.col("common") * 100 >= F.col("size") * percent)
+    outside = outside.select(
+        "id", "centre", "label", F.col("size").alias("own_size"), F.col("common").alias("own_common"),
+        F.explode(
+            F.sequence(step(F.col("size") * percent / 100) - 1, step(F.col("common") * whole - F.col("size") + 1) + 1)
+        ).alias("step"),
+    )
+    others = crowd.select(
+        F.col("id").alias("other"), "centre", F.col("label").alias("other_label"), "size", "common", step(F.col("size")).alias("step")
+    )
+    least = F.least("common", "own_common")
+    return (
+        outside.join(others, ["centre", "step"])
+        .filter(F.col("label") != F.col("other_label"))
+        .filter(least * 100 >= (F.col("size") + F.col("own_size") - least) * percent)
+        .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("centre"))
+    )
+
+
+def _own_items(percent: int) -> Column:
+    """Items of a set that its centre lacks, as many as any similar set that shares one must share one of.
+
+    A similar set has ``percent`` of the items too. Those beyond the centre's share must be among the ones that the
+    centre lacks, so in any fixed order, two similar sets have one in common before so many are left.
+    """
+    own = F.sort_array(F.array_except("items", "centre_items"))
+    shared = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100 - 1e-6).cast("int") - F.col("common"))
+    count = F.greatest(F.lit(0), F.col("size") - F.col("common") - shared + 1)
+    return F.transform(F.slice(own, F.lit(1), count), lambda item: F.shiftright(item, 32).cast("int"))
+
+
+def _compared(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``id``, ``centre`` compared in full: items in ``common``, and whether they are ``similar``.
+
+    Where ``many`` is true, ``own`` lists items that the centre lacks.
+    """
     pairs = pairs.checkpoint()
     centres = items.join(pairs.select(F.col("centre").alias("id")).distinct(), "id", "left_semi").selectExpr(
         "id centre", "items centre_items", "size centre_size"
@@ -95,10 +151,10 @@ def _similar(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     both = items.join(small(pairs), "id").join(centres, "centre")
     # Sets that differ more in size can't be similar enough.
     both = both.filter(
-        F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent
+        F.col("many") | (F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent)
     )
-    common = F.size(F.array_intersect("items", "centre_items"))
-    both = both.select("id", "centre", common.alias("common"), (F.col("size") + F.col("centre_size")).alias("sizes"))
-    return both.filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).selectExpr(
-        "id a", "centre b"
+    both = both.withColumn("common", F.size(F.array_intersect("items", "centre_items")))
+    similar = F.col("common") * 100 >= (F.col("size") + F.col("centre_size") - F.col("common")) * percent
+    return both.select(
+        "id", "centre", "size", "common", similar.alias("similar"), F.when(F.col("many"), _own_items(percent)).alias("own")
     )
