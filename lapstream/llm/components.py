@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstream.session import shared_dir
+from lapstream.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     each component is a star around its smallest node. The number of rounds grows with the logarithm of the graph's
     size, and no round holds a node's neighbours together.
     """
-    shared_dir(links.sparkSession)
     edges = links.filter("a <> b").select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    edges, state = edges.distinct().checkpoint(), None
+    edges, state = stored(edges.distinct()), None
     while True:
         found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
         if found == state or not found[0]:
@@ -35,4 +34,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         least = larger.groupBy("high").agg(F.min("low").alias("least"))
         smaller = larger.join(least, "high").filter("low <> least").selectExpr("low high", "least low")
-        edges = smaller.unionAll(least.selectExpr("high", "least low")).distinct().checkpoint()
+        edges = stored(smaller.unionAll(least.selectExpr("high", "least low")).distinct())

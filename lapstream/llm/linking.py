@@ -18,17 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapstream.llm.components import connected_components
-from lapstream.session import shared_dir
+from lapstream.llm.stored import stored
 
 # Tables of keys with at most this many rows, some 50 MB, may be broadcast; so may sets with as many items.
 SMALL_ROWS = 1_000_000
-# In buckets of up to this many members, those that their centre leaves apart are compared with each other.
+# In buckets of up to this many members, those that their centre leaves apart are compared with each other. Buckets
+# that hold an item in common are far fewer, so the number is multiplied by this from one level of them to the next.
 FEW = 8
 
 
 def small(keys: DataFrame) -> DataFrame:
     """The table, to be broadcast if its rows, which are counted first, are few enough."""
-    keys = keys.checkpoint()
+    keys = stored(keys)
     return F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys
 
 
@@ -41,40 +42,39 @@ def similar_groups(
     ``items_of`` takes a table of ids and returns their ``id`` and ``items``, an array of distinct
     numbers. Sets that are the smallest of their component, or linked with none, are not listed.
     """
-    shared_dir(buckets.sparkSession)
     ends = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    members = buckets.join(small(ends.filter("first < last").select("bucket")), "bucket").distinct().checkpoint()
-    items = items_of(members.select("id").distinct()).withColumn("size", F.size("items")).checkpoint()
+    members = stored(buckets.join(small(ends.filter("first < last").select("bucket")), "bucket").distinct())
+    items = stored(items_of(members.select("id").distinct()).withColumn("size", F.size("items")))
     meetings = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
     # The fraction keeps the order of equally central members the same in all buckets.
-    central = members.join(meetings, "bucket").groupBy("id").agg(F.sum("met").alias("met")).select(
-        "id", (F.col("met") + F.pmod(F.xxhash64("id"), F.lit(1024)) / 1024).alias("central")
-    ).checkpoint()
-    linked = members.selectExpr("id node", "id component").limit(0)
+    central = members.join(meetings, "bucket").groupBy("id").agg(F.sum("met").alias("met"))
+    fraction = F.pmod(F.xxhash64("id"), F.lit(1024)) / 1024
+    central = stored(central.select("id", (F.col("met") + fraction).alias("central")))
+    linked, few = members.selectExpr("id node", "id component").limit(0), FEW
     while not members.isEmpty():
         centres = members.join(central, "id").groupBy("bucket").agg(
-            F.max_by("id", F.struct("central", "id")).alias("centre"), (F.count(F.lit(1)) > FEW).alias("many")
+            F.max_by("id", F.struct("central", "id")).alias("centre"), (F.count(F.lit(1)) > few).alias("many")
         )
-        members = members.join(centres, "bucket").filter("id <> centre").checkpoint()
-        met = _compared(members.groupBy("id", "centre").agg(F.max("many").alias("many")), items, percent).checkpoint()
+        members = stored(members.join(centres, "bucket").filter("id <> centre"))
+        met = stored(_compared(members.groupBy("id", "centre").agg(F.max("many").alias("many")), items, percent))
         linked = _joined(linked, met.filter("similar"))
 
         # Only buckets that still hold several components are open.
         labelled = _labelled(_labelled(members, linked, "id", "label"), linked, "centre", "main")
         open_ = labelled.filter("label <> main").select("bucket").distinct()
-        apart = labelled.join(open_, "bucket").checkpoint()
+        apart = stored(labelled.join(open_, "bucket"))
         pairs = _pairs(apart.filter("not many"))
-        crowd = apart.filter("many").select("id", "centre", "label", "main").distinct().join(
-            met.select("id", "centre", "size", "common", "own"), ["id", "centre"]
-        ).checkpoint()
+        crowd = apart.filter("many").select("id", "centre", "label", "main").distinct()
+        crowd = stored(crowd.join(met.drop("similar"), ["id", "centre"]))
         pairs = pairs.unionAll(_near_centre(crowd, percent))
         again = crowd.select("id", "label", "centre", F.explode("own").alias("item")).select(
             F.xxhash64("centre", "item").alias("bucket"), "id", "label"
         )
+        few *= FEW
         counts = again.groupBy("bucket").agg(
-            F.min("label").alias("first"), F.max("label").alias("last"), (F.count(F.lit(1)) > FEW).alias("many")
+            F.min("label").alias("first"), F.max("label").alias("last"), (F.count(F.lit(1)) > few).alias("many")
         )
-        again = again.join(counts.filter("first < last").select("bucket", "many"), "bucket").checkpoint()
+        again = stored(again.join(counts.filter("first < last").select("bucket", "many"), "bucket"))
         pairs = pairs.unionAll(_pairs(again.filter("not many"))).distinct()
         linked = _joined(linked, _compared(pairs.withColumn("many", F.lit(False)), items, percent).filter("similar"))
         members = again.filter("many").select("bucket", "id").distinct()
@@ -94,7 +94,8 @@ def _labelled(rows: DataFrame, linked: DataFrame, column: str, label: str) -> Da
 def _pairs(members: DataFrame) -> DataFrame:
     """All pairs from different components within buckets of few members."""
     others = members.select("bucket", F.col("id").alias("centre"), F.col("label").alias("other"))
-    return members.select("bucket", "id", "label").join(others, "bucket").filter("id < centre and label <> other").select("id", "centre")
+    both = members.select("bucket", "id", "label").join(others, "bucket")
+    return both.filter("id < centre and label <> other").select("id", "centre")
 
 
 def _near_centre(crowd: DataFrame, percent: int) -> DataFrame:
@@ -141,7 +142,7 @@ def _compared(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
 
     Where ``many`` is true, ``own`` lists items that the centre lacks.
     """
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     centres = items.join(pairs.select(F.col("centre").alias("id")).distinct(), "id", "left_semi").selectExpr(
         "id centre", "items centre_items", "size centre_size"
     )

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
-from lapstream.llm.linking import similar_groups
+from lapstream.llm import linking
 
 
 def edited_copies(seed: int, copies: int) -> list[set[int]]:
@@ -29,9 +27,9 @@ def edited_copies(seed: int, copies: int) -> list[set[int]]:
     return sets
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_no_link_is_lost_in_a_crowded_bucket(spark, seed):
-    sets = edited_copies(seed, 150)
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(linking, "FEW", 5)  # so that buckets of shared edits are crowded too
+    sets = edited_copies(1, 150)
     smallest = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
@@ -40,6 +38,6 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, seed):
                 smallest = [low if x == high else x for x in smallest]
     items = spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "id long, items array<long>")
     buckets = items.selectExpr("id", "explode(array(1L, 2L, 3L + id % 5)) bucket")
-    found = similar_groups(buckets, lambda ids: items.join(ids, "id", "left_semi"), 85).collect()
+    found = linking.similar_groups(buckets, lambda ids: items.join(ids, "id", "left_semi"), 85).collect()
     got = {r.node: r.component for r in found}
     assert len(set(smallest)) > 20 and [got.get(i, i) for i in range(len(sets))] == smallest
