@@ -19,26 +19,32 @@ class Attention:
         self.weights = {n: draw.normal(0, 0.1 if n != "bias" else 0, s).astype(np.float32) for n, s in shapes.items()}
         self.masked = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
-    def _forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _read(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         x = w["token"][ids] + w["place"]
         q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
         a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + self.masked
         a = np.exp(a - a.max(-1, keepdims=True))
         a /= a.sum(-1, keepdims=True)
-        h = x + a @ v
-        y = h @ w["out"] + w["bias"]
+        return x, q, k, v, a, x + a @ v
+
+    def _predicted(self, h: np.ndarray) -> np.ndarray:
+        y = h @ self.weights["out"] + self.weights["bias"]
         y -= y.max(-1, keepdims=True)
-        return x, q, k, v, a, h, y
+        return y
+
+    def log_chances(self, ids: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the chance of each target where ``scored``, in order.
 
-    def log_chances(self, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each target's chance, for windows of ids and of what follows each."""
-        y = self._forward(ids)[-1]
+        ``ids`` are windows, and ``targets`` what follows each place in them. Places that are only context
+        are read but predict nothing.
+        """
+        y, targets = self._predicted(self._read(ids)[-1][scored]), targets[scored]
         return np.take_along_axis(y, targets[..., None], -1)[..., 0] - np.log(np.exp(y).sum(-1))
 
     def _slopes(self, ids: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
-        w, (x, q, k, v, a, h, y) = self.weights, self._forward(ids)
-        dy = np.exp(y)
+        w, (x, q, k, v, a, h) = self.weights, self._read(ids)
+        dy = np.exp(self._predicted(h))
         dy /= dy.sum(-1, keepdims=True)
         np.put_along_axis(dy, targets[..., None], np.take_along_axis(dy, targets[..., None], -1) - 1, -1)
         dy *= (counted / max(counted.sum(), 1))[..., None]

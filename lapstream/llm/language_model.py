@@ -32,8 +32,10 @@ OWN_CLASSES, GROUPS = 96, 31
 CLASSES = OWN_CLASSES + GROUPS + 1  # and the end of the text
 # Counts are sent to all tasks for words and pairs with at least this share of all: at most a million each.
 FREQUENT = 1e-6
-# The attention model trains on about this many documents' words at most.
+# The attention model trains on about this many documents at most, and in each on one stretch of at most this many
+# words, which may lie anywhere in it.
 TRAINING_DOCUMENTS = 4_000
+STRETCH = 2_500
 SMOOTHING = 0.1
 # Part of a frequent word's share that it keeps for itself.
 KEPT = 0.9
@@ -142,7 +144,7 @@ def learn(docs: DataFrame, tokenizer_file: str) -> tuple[LanguageModel, DataFram
     table = Counts(keys[order], np.concatenate([found.counts, sums])[order])
 
     share = min(1.0, TRAINING_DOCUMENTS / max(documents, 1))
-    sample = docs.select("text").sample(share, seed=3).select(F.substring("text", 1, 1 << 14).alias("text"))
+    sample = docs.select("text").sample(share, seed=3)
     class_of, first, attention = _train(sample, table, tokenizer_file)
     encoder = _encoder(tokenizer_file)
     own = [int.from_bytes(encoder._word(w)[:2] or b"\xff\xff", "little") for w in often["word"].to_pylist()]
@@ -170,8 +172,13 @@ def _train(sample: DataFrame, pairs: Counts, tokenizer_file: str) -> tuple[np.nd
             owner, codes, distinct = words(pc.ascii_lower(text_array(batch, "text")))
             encoder = _encoder(tokenizer_file)
             own = np.array([int.from_bytes(encoder._word(w)[:2] or b"\xff\xff", "little") for w in distinct.to_pylist()], np.int32)
-            starts = bounds(owner, batch.num_rows).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(starts, own[codes] if len(codes) else own)], ["ids"])
+            starts = bounds(owner, batch.num_rows)
+            room = np.maximum(np.diff(starts) - STRETCH, 0)
+            begin = starts[:-1] + np.random.default_rng(7).integers(0, room + 1)
+            place = np.arange(len(codes)) - begin[owner]
+            taken = (place >= 0) & (place < STRETCH)
+            starts = bounds(owner[taken], batch.num_rows).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(starts, own[codes[taken]])], ["ids"])
 
     texts = [np.array(r, np.int64) for r in sample.mapInArrow(firsts, "ids array<int>").toArrow()["ids"].to_pylist()]
     totals = np.array(pairs.of(np.int64(BEGIN) << 16 | np.arange(65536)), float)
@@ -226,8 +233,8 @@ def _score_batch(batch: pa.RecordBatch, model: LanguageModel) -> tuple[np.ndarra
     text_of = np.repeat(np.arange(count), n_words + 2)
     for at in range(0, len(places), 2048):
         part, own = places[at : at + 2048], scored[at : at + 2048]
-        chances = model.attention.log_chances(flat[part].astype(np.int64), flat[part + 1].astype(np.int64))
-        total += np.bincount(text_of[part[own]], chances[own], count)
+        chances = model.attention.log_chances(flat[part].astype(np.int64), flat[part + 1].astype(np.int64), own)
+        total += np.bincount(text_of[part[own]], chances, count)
     base = np.log10((seen + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1)))
     known = seen[codes] > 0
     end = np.log10((model.documents + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1)))

@@ -217,7 +217,7 @@ def test_attention_slopes_match_differences():
         losses = []
         for step in (1e-5, -1e-5):
             weight[at] += step
-            losses.append(-model.log_chances(ids, targets).mean())
+            losses.append(-model.log_chances(ids, targets, counted > 0).mean())
             weight[at] -= step
         assert slopes[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-3, abs=1e-7)
 
