@@ -8,17 +8,24 @@ of each component only the first line by document id and position stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapstream.llm.linking import similar_groups, small
-from lapstream.session import shared_dir
+from lapstream.llm.near_duplicates import mixed
+from lapstream.llm.stored import stored
+from lapstream.llm.texts import bounds, slices
 
 # Lines are linked at this Jaccard similarity of their shingles.
 PERCENT = 80
 # A pair at that similarity misses all bands 3 times in 1,000, one at 90 % 3 times in 100,000.
 BANDS, ROWS = 8, 3
-_SHINGLES = r"(?s)(?=(.{1,12}))[^\x20\x09-\x0D]{1,8}[\x20\x09-\x0D]*"
+# Characters in a shingle, and between the starts of two in a long word.
+LENGTH, STEP = 12, 8
 _KEY = ["key", "key_too"]
 
 
@@ -32,22 +39,52 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shingled(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("shingles", F.regexp_extract_all("content", F.lit(_SHINGLES), F.lit(1)))
-
-
-def _signatures(lines: DataFrame) -> DataFrame:
-    """For each distinct line its key, a number of its own, and the hashes of its bands."""
-    hashed = _shingled(lines).select(*_KEY, F.explode("shingles").alias("s")).select(
-        *_KEY, F.xxhash64("s").alias("h")
-    )
+def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The line number and the hash of every shingle, in order; every line must hold a word."""
+    text = np.frombuffer("\n".join([*lines.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+    places = np.arange(len(text))
+    space = (text == 32) | ((text >= 9) & (text <= 13))
+    word = np.maximum.accumulate(np.where(space, places + 1, 0))
+    start = np.flatnonzero(~space & ((places - word) % STEP == 0))
+    ends = np.flatnonzero(text == 10)
+    line = np.searchsorted(ends, start)
+    total = np.zeros(len(start), np.uint64)
+    for i in range(LENGTH):
+        at = np.minimum(start + i, ends[line])  # characters beyond the line's end count alike
+        total = (total ^ text[at]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return line, mixed(total)
+
+
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the signature's bands for each line."""
     # Multiples of the golden ratio spread the masks evenly over all 64-bit numbers.
-    masks = [(i * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
-    least = hashed.groupBy(*_KEY).agg(
-        *[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)]
-    )
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    return least.select(*_KEY, F.monotonically_increasing_id().alias("id"), F.array(*bands).alias("bands"))
+    masks = [np.uint64(i * 0x9E3779B97F4A7C15 % 2**64) for i in range(BANDS * ROWS)]
+    for batch in slices(batches, "content", 2 << 20):
+        line, hashes = _shingles(batch.column("content"))
+        starts = bounds(line, batch.num_rows)
+        bands = np.empty((batch.num_rows, BANDS), np.uint64)
+        for band in range(BANDS):
+            found = np.full(batch.num_rows, band, np.uint64)
+            for mask in masks[band * ROWS : (band + 1) * ROWS]:
+                found = mixed(found * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(hashes ^ mask, starts[:-1]))
+            bands[:, band] = found
+        offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
+        lists = pa.ListArray.from_arrays(offsets, bands.view(np.int64).reshape(-1))
+        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in _KEY), lists], [*_KEY, "bands"])
+
+
+def _itemised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each line."""
+    for batch in slices(batches, "content", 2 << 20):
+        line, hashes = _shingles(batch.column("content"))
+        order = np.lexsort((hashes, line))
+        line, hashes = line[order], hashes[order]
+        new = np.ones(len(line), bool)
+        new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
+        starts = bounds(line[new], batch.num_rows).astype(np.int32)
+        items = pa.ListArray.from_arrays(starts, hashes[new].view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), items], ["id", "items"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -56,25 +93,26 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Lines without a word always stay. Rows that share an id count as one document; rows without an id
     take no part and lose nothing. A NULL text has no lines.
     """
-    shared_dir(docs.sparkSession)
     lines = _lines(docs)
-    places = lines.select("doc_id", "line", *_KEY).checkpoint()
-    signatures = _signatures(lines).checkpoint()
+    places = stored(lines.select("doc_id", "line", *_KEY))
+    signatures = lines.select(*_KEY, "content").mapInArrow(_banded, "key long, key_too long, bands array<long>")
+    signatures = signatures.dropDuplicates(_KEY).withColumn("id", F.monotonically_increasing_id())
+    signatures = stored(signatures)
 
     def items_of(ids: DataFrame) -> DataFrame:
         keys = signatures.join(small(ids), "id", "left_semi").select("id", *_KEY)
         found = lines.join(small(keys), _KEY).select("id", "content").dropDuplicates(["id"])
-        hashes = F.transform("shingles", lambda s: F.xxhash64(s))
-        return _shingled(found).select("id", F.array_distinct(hashes).alias("items"))
+        return found.mapInArrow(_itemised, "id long, items array<long>")
 
-    buckets = signatures.select("id", F.lit(1).alias("size"), F.explode("bands").alias("bucket"))
+    buckets = signatures.select("id", F.explode("bands").alias("bucket"))
     linked = similar_groups(buckets, items_of, percent)
     # Lines that are the smallest of their component aren't listed there.
     members = linked.unionAll(linked.select("component", "component")).distinct()
     groups = signatures.join(members, F.col("id") == F.col("node")).select(*_KEY, "component")
     first = F.min(F.struct("doc_id", "line")).alias("first")
     texts = places.groupBy(*_KEY).agg(first, F.count(F.lit(1)).alias("copies"))
-    texts = texts.join(groups, _KEY, "left").filter("copies > 1 or component is not null").checkpoint()
+    texts = texts.join(groups, _KEY, "left").filter("copies > 1 or component is not null")
+    texts = stored(texts)
     merged = texts.filter("component is not null").groupBy("component").agg(F.min("first").alias("stays"))
     stays = texts.join(merged, "component", "left").select(*_KEY, F.coalesce("stays", "first").alias("stays"))
     dropped = (

@@ -36,7 +36,7 @@ _FACTORS = np.array(
 )
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers."""
     x = (x ^ x >> np.uint64(33)) * np.uint64(0xFF51AFD7ED558CCD)
     x = (x ^ x >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
@@ -61,7 +61,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([hashes, np.zeros(SHINGLE_WORDS, np.uint64)])
     for i, factor in enumerate(_FACTORS):
         total += np.where(start + i < ends, padded[start + i], np.uint64(0)) * factor
-    total = _mixed(total)
+    total = mixed(total)
     # A stable sort keeps the shingles of one text together among equal ones.
     order = np.argsort(total, kind="stable")
     new = np.ones(len(order), bool)
@@ -77,7 +77,7 @@ def sketches(text: np.ndarray, items: np.ndarray, count: int) -> np.ndarray:
     for step in range(2 * COORDINATES):
         if not len(items):
             break
-        hashed = _mixed(items + np.uint64((step + 1) * int(_FACTORS[0]) % 2**64))
+        hashed = mixed(items + np.uint64((step + 1) * int(_FACTORS[0]) % 2**64))
         value = (hashed >> np.uint64(12)) | (np.uint64(step) << np.uint64(52))
         if step < COORDINATES:
             place = ((hashed & np.uint64(0xFFFFFFFF)) * np.uint64(COORDINATES) >> np.uint64(32)).astype(np.int64)
@@ -96,11 +96,11 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, items = shingles(text_array(batch, "text"))
         first, second = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
         np.add.at(first, text, items)
-        np.add.at(second, text, _mixed(items ^ _FACTORS[1]))
+        np.add.at(second, text, mixed(items ^ _FACTORS[1]))
         coordinates = sketches(text, items, count).reshape(count, BANDS, ROWS)
         bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (count, BANDS)).copy()
         for row in range(ROWS):
-            bands = _mixed(bands * _FACTORS[2] + coordinates[:, :, row])
+            bands = mixed(bands * _FACTORS[2] + coordinates[:, :, row])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
