@@ -68,6 +68,8 @@ class WordEncoder:
 
     def _ids(self, part: str) -> bytes:
         if (ids := self.known.get(part)) is None:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known.clear()
             spelt = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
             found = [token.id for token in self.tokenizer.model.tokenize(spelt)]
             ids = self.known[part] = np.array(found, self.dtype).tobytes()
@@ -83,8 +85,6 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as bytes of this encoder's number type."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         # The tokenizer lower-cases as well; doing it first leaves fewer distinct words.
         owner, codes, distinct = words(pc.ascii_lower(texts))
         return joined([self._word(w) for w in distinct.to_pylist()], codes, owner, len(texts))
