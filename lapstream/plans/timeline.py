@@ -26,15 +26,20 @@ def event_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return tl.event_gaps(tl.event_timeline(_silver(spark, folder)))
 
 
+def _event_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The timeline without its records, which delays and repeats don't depend on."""
+    return tl.event_timeline(_silver(spark, folder), session_size="_n").select("session_key", "seq", "_n")
+
+
 def disturbed_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline with ~3% of events delayed and ~2% of on-time events sent twice."""
-    timeline = tl.event_timeline(_silver(spark, folder), session_size="_n")
-    return tl.disturbed_feed(timeline, seed=0).select(*FEED_COLUMNS)
+    return tl.disturbed_feed(_event_numbers(spark, folder), seed=0).select(*FEED_COLUMNS)
 
 
 def delivery_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Events sent, copies added and events delayed in the disturbed feed."""
-    return tl.delivery_counts(disturbed_feed_job(spark, folder))
+    """Events sent, copies added and events delayed in the disturbed feed; no order of arrival is needed for it."""
+    delayed = tl.delay_events(_event_numbers(spark, folder), seed=0)
+    return tl.delivery_counts(tl.inject_duplicates(delayed, seed=0))
 
 
 def timed_records_job(spark: SparkSession, folder: str) -> DataFrame:
