@@ -5,6 +5,10 @@ occurs, and how often each common word. A document is compared with the referenc
 the Jensen-Shannon distance of both histograms. Prose of a language stays close to it; tables, lists,
 capitals, markup and text in another language do not. Short texts scatter by chance, so a distance only counts
 above a minimum length, and the distance expected from chance at a document's length is allowed for.
+
+A document without a language, or in one with too little text for a reference, is compared with the language
+whose common words it uses most. If it uses those of none as prose does, nothing tells how its language looks, and the
+distances don't count.
 """
 
 from __future__ import annotations
@@ -25,9 +29,12 @@ OTHER, LOWER, UPPER, DIGIT, SPACE, STOP, SYMBOL, WIDE, INNER = range(9)
 CLASSES = 8  # INNER bytes belong to the character before them
 # A word is common in its language if it makes up this share of all words there: at most 1,000 words are.
 COMMON = 0.001
-# A language needs this share of the corpus's words for a reference of its own; at most 1,000 have it.
-# Documents in others, or without a language, are held against the whole corpus.
-OWN_REFERENCE = 0.001
+# A language needs this many words for a reference, whatever the size of the corpus: a common word then occurs
+# ten times or more.
+REFERENCE_WORDS = 10_000
+# A document without a reference of its own uses a language if that language's common words are at least this part as
+# frequent in it as they usually are. Prose comes to about 1 in its own language, and to at most 0.6 in others.
+USED = 0.7
 
 
 @dataclass(frozen=True)
@@ -43,10 +50,16 @@ class Rules:
 @dataclass(frozen=True)
 class Reference:
     classes: np.ndarray
-    words: dict[str, int]  # place in shares
+    places: np.ndarray  # place in shares of every word of the vocabulary, and of all others
     shares: np.ndarray  # the last is that of all other words
 
 
+@dataclass(frozen=True)
+class References:
+    vocabulary: dict[str, int]  # the common words of all languages, numbered
+    languages: dict[str, Reference]
+
+
 def _byte_classes() -> np.ndarray:
     table = np.full(256, OTHER, np.uint8)
     table[0x80:0xC0], table[0xC0:] = INNER, WIDE
@@ -119,8 +132,8 @@ def _distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((left + right) / 2 - chance, 0))
 
 
-def learn_references(docs: DataFrame) -> dict[str | None, Reference]:
-    """References by language, and at None that of the whole corpus, from all texts of ``docs``."""
+def learn_references(docs: DataFrame) -> References:
+    """References of all languages with enough words, from all texts of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -150,47 +163,61 @@ def learn_references(docs: DataFrame) -> dict[str | None, Reference]:
     counted = docs.select("text", "lang").mapInArrow(count, "lang string, word string, n long")
     counts = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
     is_class = F.col("word").contains(" ")
-    sizes = counts.filter(~is_class).groupBy("lang").agg(F.sum("n").alias("words"))
-    total = sizes.agg(F.sum("words")).first()[0] or 0
-    own = sizes.filter((F.col("words") >= OWN_REFERENCE * total) & F.col("lang").isNotNull())
-    by_language = counts.join(F.broadcast(own), "lang")
-    overall = counts.groupBy("word").agg(F.sum("n").alias("n")).select(
-        F.lit(None).cast("string").alias("lang"), "word", "n", F.lit(total).alias("words")
-    )
-    chosen = by_language.unionByName(overall).filter(is_class | (F.col("n") >= COMMON * F.col("words")))
-    found: dict[str | None, dict[str, float]] = {None: {}}
-    for row in chosen.collect():  # at most 1,000 common words for each of at most 1,000 languages
+    sizes = counts.filter(~is_class & F.col("lang").isNotNull()).groupBy("lang").agg(F.sum("n").alias("words"))
+    chosen = counts.join(F.broadcast(sizes.filter(F.col("words") >= REFERENCE_WORDS)), "lang")
+    found: dict[str, dict[str, float]] = {}
+    for row in chosen.filter(is_class | (F.col("n") >= COMMON * F.col("words"))).toLocalIterator():
         found.setdefault(row.lang, {})[row.word] = row.n if " " in row.word else row.n / row.words
+    counted_classes = {x: np.array([shares.pop(f"class {k}", 0) for k in range(CLASSES)], float) for x, shares in found.items()}
+    vocabulary = {w: i for i, w in enumerate(sorted({w for shares in found.values() for w in shares}))}
     references = {}
-    for language, shares in found.items():
-        classes = np.array([shares.pop(f"class {k}", 0) for k in range(CLASSES)], float)
-        common = sorted(shares)
+    for language, shares in sorted(found.items()):
+        classes, common = counted_classes[language], sorted(shares)
+        places = np.full(len(vocabulary) + 1, len(common), np.int32)
+        places[[vocabulary[w] for w in common]] = np.arange(len(common))
         values = np.array([shares[w] for w in common] + [max(0.0, 1 - sum(shares.values()))])
-        references[language] = Reference(
-            classes / max(classes.sum(), 1), {w: i for i, w in enumerate(common)}, values
-        )
-    return references
+        references[language] = Reference(classes / max(classes.sum(), 1), places, values)
+    return References(vocabulary, references)
+
+
+def _histograms(rows: np.ndarray, owner: np.ndarray, numbers: np.ndarray, reference: Reference) -> np.ndarray:
+    """How often each text in ``rows``, a mask, has each common word of a language, and at last all others."""
+    bins, at, own = len(reference.shares), np.cumsum(rows) - 1, rows[owner]
+    cells = at[owner[own]] * bins + reference.places[numbers[own]]
+    return np.bincount(cells, minlength=int(rows.sum()) * bins).reshape(-1, bins)
+
+
+def _used(histogram: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """How frequent a language's common words are in each text, as a part of how frequent they usually are."""
+    own = histogram[:, :-1].sum(1) / np.maximum(histogram.sum(1), 1)
+    return own / shares[:-1].sum() if len(shares) > 1 else np.zeros(len(own))
 
 
-def _measure(batch: pa.RecordBatch, references: dict[str | None, Reference], rules: Rules) -> dict[str, np.ndarray]:
+def _measure(batch: pa.RecordBatch, references: References, rules: Rules) -> dict[str, np.ndarray]:
     texts, count = text_array(batch, "text"), batch.num_rows
     classes = _class_counts(texts)
     owner, codes, distinct = words(texts)
     n_words = np.diff(bounds(owner, count))
     repeated = _repeated_words(owner, codes, count)
-    languages = batch.column("lang").to_pylist()
+    vocabulary, names = references.vocabulary, list(references.languages)
+    numbers = np.array([vocabulary.get(w, len(vocabulary)) for w in pc.ascii_lower(distinct).to_pylist()], np.int64)[codes]
+    number_of = {x: i for i, x in enumerate(names)}
+    language = np.array([number_of.get(x, -1) for x in batch.column("lang").to_pylist()], np.int64)
+    unknown = language < 0
+    if unknown.any():
+        most = np.full(int(unknown.sum()), USED)
+        nearest = np.full(len(most), -1)
+        for number, name in enumerate(names):
+            reference = references.languages[name]
+            used = _used(_histograms(unknown, owner, numbers, reference), reference.shares)
+            nearest[used >= most] = number
+            most = np.maximum(most, used)
+        language[unknown] = nearest
     class_distance, word_distance = np.zeros(count), np.zeros(count)
-    lowered = pc.ascii_lower(distinct).to_pylist()
-    for language in {x if x in references else None for x in languages}:
-        reference = references[language]
-        rows = np.array([(x if x in references else None) == language for x in languages])
-        bins = len(reference.shares)
-        place = np.array([reference.words.get(w, bins - 1) for w in lowered], np.int64)
-        at = np.cumsum(rows) - 1
-        own = rows[owner]
-        histogram = np.bincount(at[owner[own]] * bins + place[codes[own]], minlength=int(rows.sum()) * bins)
+    for number in np.unique(language[language >= 0]):
+        reference, rows = references.languages[names[number]], language == number
         class_distance[rows] = _distance(classes[rows], reference.classes)
-        word_distance[rows] = _distance(histogram.reshape(-1, bins), reference.shares)
+        word_distance[rows] = _distance(_histograms(rows, owner, numbers, reference), reference.shares)
     failed = (n_words < rules.min_words) | (repeated > rules.max_repeated * n_words)
     far = (class_distance > rules.max_class_distance) | (word_distance > rules.max_word_distance)
     return {
@@ -210,8 +237,8 @@ def measure(docs: DataFrame, rules: Rules = Rules(), *, id_column: str = "doc_id
     """Every document's counts, distances and verdict.
 
     Columns: the id; ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``; ``base_failed`` (too short, or mostly repetition); ``kept``; and both distances. A NULL text
-    counts as empty, and so as too short.
+    ``n_repeat_words``; ``base_failed`` (too short, or mostly repetition); ``kept``; and both distances, which are 0
+    where no language is near. A NULL text counts as empty, and so as too short.
     """
     references = learn_references(docs)
     kind = docs.schema[id_column].dataType.simpleString()

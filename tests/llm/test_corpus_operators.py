@@ -144,6 +144,21 @@ def test_quality_counts_and_verdicts(docs, empty):
     assert divergence.measure(empty).count() == divergence.keep_good(empty).count() == 0
 
 
+def test_quality_keeps_prose_of_small_and_unnamed_languages(spark):
+    # The languages are made up for the test: each has words of its own, some far more frequent than others.
+    draw = np.random.default_rng(8)
+
+    def prose(language, n=300):
+        return " ".join(f"{language}{'abcdefghijklmnopqrst'[int(i) % 20] * 2}{'xyzuvw'[int(i) % 6]}" for i in draw.zipf(1.3, n) % 300)
+
+    rows = [(i, prose("main"), "aa") for i in range(200)] + [(i, prose("other"), "bb") for i in range(200, 240)]
+    rows += [(300, prose("other"), None), (301, prose("small"), "cc"), (302, prose("small"), None)]
+    rows += [(303, prose("main"), None), (304, prose("main").upper(), None)]
+    found = {r.doc_id: r for r in divergence.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"), divergence.Rules(max_repeated=1)).collect()}
+    assert [i for i, r in found.items() if not r.kept] == [304]
+    assert 0 < found[300].class_distance + found[300].word_distance and found[301].word_distance == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("(id * 37) % 201 a", "((id + 1) * 37) % 201 b")
     found = connected_components(links).collect()
