@@ -25,8 +25,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep one document of each group of near copies, which have four fifths of their five-word shingles in common."""
+    return near_duplicates.keep_one_of_each(docs, 80)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

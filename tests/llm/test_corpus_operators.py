@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lapstream.llm import (
     attention, byte_bpe, content_sort, divergence, fuzzy_lines, interleave, language_model, mixture, near_duplicates,
     token_files, toxicity,
@@ -189,6 +190,13 @@ def test_near_duplicates_against_all_pairs(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == near_duplicates.keep_one_of_each(empty).count() == 0
 
 
+def test_pipeline_drops_copies_at_four_fifths(spark):
+    own = [f"word{i}" for i in range(54)]
+    other = [*own[:20], "changed", *own[21:]]  # 45 of 55 shingles in common
+    rows = spark.createDataFrame([(1, " ".join(own)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, rows, "").collect()] == [1]
+
+
 def test_repeated_lines_go(spark, docs, empty):
     line = "A long line of made-up words that stands here only to be repeated across several documents, word for word"
     more = [(50, line + "\nfirst"), (51, "second\n" + line), (52, line + "."), (53, None)]
