@@ -1,7 +1,7 @@
 """Deduplication of lines across the whole corpus, small differences allowed.
 
-A line is the set of the twelve-character shingles that begin at its words, and every eight characters
-inside longer words, so they cover it. Its MinHash signature is the smallest hash of the set under several masks.
+A line is the set of all its five-character shingles, so an edit changes only the few around it, with or without
+spaces between words. Its MinHash signature is the smallest number in the set under each of several hash functions.
 Lines that agree in a band of the signature are compared on their full sets, similar ones form components, and
 of each component only the first line by document id and position stays.
 """
@@ -24,8 +24,10 @@ from lapstream.llm.texts import bounds, slices
 PERCENT = 80
 # A pair at that similarity misses all bands 3 times in 1,000, one at 90 % 3 times in 100,000.
 BANDS, ROWS = 8, 3
-# Characters in a shingle, and between the starts of two in a long word.
-LENGTH, STEP = 12, 8
+# Characters in a shingle.
+LENGTH = 5
+# Signatures are made for about this many bytes of text at once, which fit a core's cache.
+SIGNED_BYTES = 1 << 17
 _KEY = ["key", "key_too"]
 
 
@@ -40,35 +42,40 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The line number and the hash of every shingle, in order; every line must hold a word."""
-    text = np.frombuffer("\n".join([*lines.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
-    places = np.arange(len(text))
-    space = (text == 32) | ((text >= 9) & (text <= 13))
-    word = np.maximum.accumulate(np.where(space, places + 1, 0))
-    start = np.flatnonzero(~space & ((places - word) % STEP == 0))
-    ends = np.flatnonzero(text == 10)
-    line = np.searchsorted(ends, start)
-    total = np.zeros(len(start), np.uint64)
+    """The line number and the hash of every shingle, in order; no line may be empty.
+
+    A line of fewer than five characters has one shingle, all of them.
+    """
+    gap = "\n" * LENGTH
+    text = np.frombuffer((gap.join(lines.to_pylist()) + gap).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    inside = text != 10
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    whole = inside[LENGTH - 1 :] & inside[: 1 - LENGTH]
+    start = np.flatnonzero(whole | first[: 1 - LENGTH])
+    total = np.zeros(len(text) - LENGTH + 1, np.uint64)
     for i in range(LENGTH):
-        at = np.minimum(start + i, ends[line])  # characters beyond the line's end count alike
-        total = (total ^ text[at]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return line, mixed(total)
+        total = total * np.uint64(0x9E3779B97F4A7C15) + text[i : i + len(total)]
+    return np.cumsum(first)[start] - 1, mixed(total[start])
+
+
+def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of the signature's bands for each set; sets lie one after another and begin at ``starts``."""
+    bands = np.empty((len(starts), BANDS), np.uint64)
+    for band in range(BANDS):
+        found = np.full(len(starts), band, np.uint64)
+        for row in range(band * ROWS, (band + 1) * ROWS):
+            own = mixed(hashes + np.uint64((row + 1) * 0x9E3779B97F4A7C15 % 2**64))
+            found = mixed(found * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(own, starts))
+        bands[:, band] = found
+    return bands
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashes of the signature's bands for each line."""
-    # Multiples of the golden ratio spread the masks evenly over all 64-bit numbers.
-    masks = [np.uint64(i * 0x9E3779B97F4A7C15 % 2**64) for i in range(BANDS * ROWS)]
-    for batch in slices(batches, "content", 2 << 20):
+    for batch in slices(batches, "content", SIGNED_BYTES):
         line, hashes = _shingles(batch.column("content"))
-        starts = bounds(line, batch.num_rows)
-        bands = np.empty((batch.num_rows, BANDS), np.uint64)
-        for band in range(BANDS):
-            found = np.full(batch.num_rows, band, np.uint64)
-            for mask in masks[band * ROWS : (band + 1) * ROWS]:
-                found = mixed(found * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(hashes ^ mask, starts[:-1]))
-            bands[:, band] = found
+        bands = _bands(hashes, bounds(line, batch.num_rows)[:-1])
         offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
         lists = pa.ListArray.from_arrays(offsets, bands.view(np.int64).reshape(-1))
         yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in _KEY), lists], [*_KEY, "bands"])

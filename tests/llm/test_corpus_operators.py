@@ -210,6 +210,19 @@ def test_repeated_lines_go(spark, docs, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_lines_without_spaces_are_linked_after_an_insertion(spark):
+    line = "".join(chr(0x4E00 + i * 37 % 997) for i in range(50))
+    rows = spark.createDataFrame([(1, line), (2, "x" + line), (3, line[::-1])], "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(rows).collect()} == {1: [], 2: [0], 3: []}
+
+
+def test_few_similar_lines_miss_all_bands():
+    sets = np.random.default_rng(4).integers(0, 2**63, (20_000, 10)).astype(np.uint64)
+    # 8 of 10 numbers in common.
+    left, right = (fuzzy_lines._bands(np.ascontiguousarray(s).ravel(), np.arange(0, s.size, 9)) for s in (sets[:, :9], sets[:, [*range(8), 9]]))
+    assert (left != right).all(1).mean() < 0.006
+
+
 def test_toxicity_learns_words_and_harmless_phrases(spark, docs, empty):
     # The insults are made up for the test.
     rows = [(f"text {i} with a blorpish and gr1mbly end", 1) for i in range(40)]
