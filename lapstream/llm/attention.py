@@ -1,22 +1,41 @@
-"""A small causal self-attention model over classes of tokens, in numpy."""
+"""A small causal self-attention model over token numbers, in numpy.
+
+Tokens are numbered from the most frequent one down. The first are predicted directly; the others lie in ranges that
+grow with their numbers, and the model predicts first the range, then the token in it. The chances of all tokens
+add up to 1.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WINDOW, OVERLAP, WIDTH = 32, 8, 24
+# Tokens that are predicted directly, and how much longer each range of others is than the one before.
+DIRECT, GROWTH = 96, 1.25
 
 
 class Attention:
-    """One layer, one head: predicts each next class from the classes before it in a window."""
+    """One layer, one head: predicts each next token from those before it in a window.
 
-    def __init__(self, classes: int, seed: int = 5) -> None:
+    All weights are matrices of WIDTH columns. Without training, the chances are close to the tokens' shares of ``counts``.
+    """
+
+    def __init__(self, tokens: int, counts: np.ndarray | None = None, seed: int = 5) -> None:
+        share = np.ones(tokens) if counts is None else counts / counts.sum()
+        edges = [min(DIRECT, tokens)]
+        while edges[-1] < tokens:
+            edges.append(min(tokens, int(edges[-1] * GROWTH) + 1))
+        self.edges = np.array(edges)
+        ranges = np.add.reduceat(share, self.edges[:-1]) if len(edges) > 1 else np.zeros(0)
+        self.top_bias = np.log(np.concatenate([share[: edges[0]], ranges])).astype(np.float32)
+        self.bias = np.log(share).astype(np.float32)
         draw = np.random.default_rng(seed)
-        shapes = {
-            "token": (classes, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-            "value": (WIDTH, WIDTH), "out": (WIDTH, classes), "bias": (classes,),
+        shapes = {"token": tokens, "place": WINDOW, "query": WIDTH, "key": WIDTH, "value": WIDTH, "top": len(self.top_bias), "out": tokens}
+        self.weights = {
+            n: draw.normal(0, 0.01 if n in ("top", "out") else 0.2, (s, WIDTH)).astype(np.float32) for n, s in shapes.items()
         }
-        self.weights = {n: draw.normal(0, 0.1 if n != "bias" else 0, s).astype(np.float32) for n, s in shapes.items()}
         self.masked = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
     def _read(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -28,10 +47,17 @@ class Attention:
         a /= a.sum(-1, keepdims=True)
         return x, q, k, v, a, x + a @ v
 
-    def _predicted(self, h: np.ndarray) -> np.ndarray:
-        y = h @ self.weights["out"] + self.weights["bias"]
-        y -= y.max(-1, keepdims=True)
-        return y
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray | slice, str, slice, np.ndarray, np.ndarray]]:
+        """The choices that lead to ``targets``: where made, by which rows of which weights, their bias, what is chosen."""
+        direct = self.edges[0]
+        part = np.searchsorted(self.edges, targets, side="right")
+        yield slice(None), "top", slice(None), self.top_bias, np.where(part == 0, targets, direct + part - 1)
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(len(self.edges) + 1))
+        for i in range(1, len(self.edges)):
+            if ends[i] < ends[i + 1]:
+                at, rows = order[ends[i] : ends[i + 1]], slice(self.edges[i - 1], self.edges[i])
+                yield at, "out", rows, self.bias[rows], targets[at] - self.edges[i - 1]
 
     def log_chances(self, ids: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural logarithm of the chance of each target where ``scored``, in order.
@@ -39,41 +65,63 @@ class Attention:
         ``ids`` are windows, and ``targets`` what follows each place in them. Places that are only context
         are read but predict nothing.
         """
-        y, targets = self._predicted(self._read(ids)[-1][scored]), targets[scored]
-        return np.take_along_axis(y, targets[..., None], -1)[..., 0] - np.log(np.exp(y).sum(-1))
+        h, total = self._read(ids)[-1][scored], np.zeros(int(scored.sum()))
+        for at, name, rows, bias, chosen in self._choices(targets[scored]):
+            y = h[at] @ self.weights[name][rows].T + bias
+            y -= y.max(-1, keepdims=True)
+            total[at] += y[np.arange(len(y)), chosen] - np.log(np.exp(y).sum(-1))
+        return total
 
     def _slopes(self, ids: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         w, (x, q, k, v, a, h) = self.weights, self._read(ids)
-        dy = np.exp(self._predicted(h))
-        dy /= dy.sum(-1, keepdims=True)
-        np.put_along_axis(dy, targets[..., None], np.take_along_axis(dy, targets[..., None], -1) - 1, -1)
-        dy *= (counted / max(counted.sum(), 1))[..., None]
-        dh = dy @ w["out"].T
+        slopes = {n: np.zeros(m.shape, m.dtype) for n, m in w.items()}
+        flat, used = h.reshape(-1, WIDTH), np.flatnonzero(counted)
+        dh, own = np.zeros_like(flat), flat[used]
+        own_slope = np.zeros_like(own)
+        for at, name, rows, bias, chosen in self._choices(targets.ravel()[used]):
+            dy = own[at] @ w[name][rows].T + bias
+            dy = np.exp(dy - dy.max(-1, keepdims=True))
+            dy /= dy.sum(-1, keepdims=True)
+            dy[np.arange(len(dy)), chosen] -= 1
+            dy /= len(used)
+            own_slope[at] += dy @ w[name][rows]
+            slopes[name][rows] += dy.T @ own[at]
+        dh[used] = own_slope
+        dh = dh.reshape(h.shape)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        token = np.zeros_like(w["token"])
-        np.add.at(token, ids.ravel(), dx.reshape(-1, WIDTH))
-        each = lambda left, right: left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-        return {
-            "token": token, "place": dx.sum(0), "query": each(x, dq), "key": each(x, dk), "value": each(x, dv),
-            "out": each(h, dy), "bias": dy.sum((0, 1)),
-        }
+        np.add.at(slopes["token"], ids.ravel(), dx.reshape(-1, WIDTH))
+        each = lambda left, right: left.reshape(-1, WIDTH).T @ right.reshape(-1, WIDTH)
+        return slopes | {"place": dx.sum(0), "query": each(x, dq), "key": each(x, dk), "value": each(x, dv)}
 
-    def train(self, ids: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int = 600, batch: int = 64) -> None:
-        """Adam on random batches of windows; ``counted`` is 0 where a window is padded."""
-        draw = np.random.default_rng(11)
-        mean = {n: np.zeros_like(x) for n, x in self.weights.items()}
-        square = {n: np.zeros_like(x) for n, x in self.weights.items()}
-        for step in range(1, steps + 1):
-            rows = draw.integers(0, len(ids), batch)
-            rate = 0.01 * (1 - step / (steps + 1))
-            for name, slope in self._slopes(ids[rows], targets[rows], counted[rows].astype(np.float32)).items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope**2 - square[name])
-                change = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-                self.weights[name] -= (rate * change).astype(np.float32)
+    def train(self, ids: np.ndarray, targets: np.ndarray, counted: np.ndarray, squares: dict[str, np.ndarray], rate: float, batch: int = 64) -> None:
+        """One pass over all windows in random order; ``counted`` is 0 where a window is padded.
+
+        Steps shrink with the slopes that each row of weights has seen, whose mean ``squares`` are summed from call to call.
+        """
+        order = np.random.default_rng(len(ids)).permutation(len(ids))
+        for start in range(0, len(ids), batch):
+            rows = order[start : start + batch]
+            slopes = self._slopes(ids[rows], targets[rows], counted[rows])
+            ranges = np.unique(np.searchsorted(self.edges, targets[rows][counted[rows]], side="right"))
+            changed = {"token": np.unique(ids[rows])}
+            changed["out"] = np.concatenate([np.arange(self.edges[i - 1], self.edges[i]) for i in ranges if i] or [np.zeros(0, np.int64)])
+            for name, slope in slopes.items():
+                at = changed.get(name, slice(None))
+                squares[name][at] += (slope[at] ** 2).mean(1, keepdims=True)
+                self.weights[name][at] -= np.float32(rate) * slope[at] / (np.sqrt(squares[name][at]) + np.float32(1e-6))
+
+    def uses(self, ids: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
+        """How often each row of the weights takes part in reading or predicting."""
+        found = {n: np.full(len(m), counted.sum()) for n, m in self.weights.items()}
+        parts = np.bincount(np.searchsorted(self.edges, targets[counted], side="right"), minlength=len(self.edges) + 1)
+        parts[0] = 0
+        tokens = np.arange(len(self.bias))
+        return found | {
+            "token": np.bincount(ids.ravel(), minlength=len(tokens)), "out": parts[np.searchsorted(self.edges, tokens, side="right")],
+        }
 
 
 def windows(starts: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,16 +1,16 @@
 """Log-probabilities of documents under a language model learned from the corpus.
 
-A text is its words, each a chain of subword ids, and an end. Words are grouped into classes by their first subword.
-A causal self-attention model reads the classes of the words before and predicts the next one's class. The word then
-follows from counts: a frequent word from its share of its class; what is left of the class goes to all words by their
-subwords, the first by its share of the class, every other one, and the word's end, by its share after the one before it.
-Long texts are read in overlapping windows, each word scored once.
+A text is the chain of its words' subword ids, and an end. A causal self-attention model reads the ids before and
+predicts the next one. It starts from the exact count of every id and trains on the whole of every training
+document: in each round, every task trains a copy of the model on its own texts, and the copies are averaged, each
+row of weights by how often a task used it. Long texts are read in overlapping windows, each id scored once.
 
-As a baseline, every token is also scored by its own count in the training documents, smoothed by 0.1.
+As a baseline, every word is also scored by its own count in the training documents, smoothed by 0.1.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,24 +21,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstream.llm.attention import Attention, windows
-from lapstream.llm.texts import bounds, slices, text_array, words
+from lapstream.llm.attention import WIDTH, Attention, windows
+from lapstream.llm.texts import bounds, joined, slices, text_array, words
 from lapstream.llm.token_files import _encoder
 
-# Marks in subword chains that no tokenizer of 16 bits uses: a word's start and its end.
-BEGIN, END = 65534, 65535
-# The most frequent first subwords are classes of their own; the others share groups by what follows them.
-OWN_CLASSES, GROUPS = 96, 31
-CLASSES = OWN_CLASSES + GROUPS + 1  # and the end of the text
-# Counts are sent to all tasks for words and pairs with at least this share of all: at most a million each.
+# Stand for a text's end, and for a word that the tokenizer drops, where no tokenizer of 16 bits has an id.
+END, DROPPED = 65534, 65535
+# Counts are sent to all tasks for words with at least this share of all, at most a million; others are joined.
 FREQUENT = 1e-6
-# The attention model trains on about this many documents at most, and in each on one stretch of at most this many
-# words, which may lie anywhere in it.
-TRAINING_DOCUMENTS = 4_000
-STRETCH = 2_500
+# Each training document is read in one of the rounds.
+ROUNDS = 4
+RATE = 0.15
+TRAINED_BYTES = 2 << 20
 SMOOTHING = 0.1
-# Part of a frequent word's share that it keeps for itself.
-KEPT = 0.9
 
 
 @dataclass(frozen=True)
@@ -62,37 +57,28 @@ class LanguageModel:
     distinct: int
     documents: int
     words: Counts  # by hash; only frequent ones
-    pairs: Counts
-    class_of: np.ndarray  # by first subword
-    first: np.ndarray  # log-chance of each first subword in its class
-    class_sizes: np.ndarray  # words in each class
-    left: np.ndarray  # share of each class that is left for words by their subwords
+    numbers: np.ndarray  # the attention model's number of each subword id
     attention: Attention
 
-    def word_chances(self, distinct: list[str], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and log-chance of the word given the class; ``seen`` are the words' counts."""
-        classes, chain = self.chains(distinct)
-        own = KEPT * seen / np.maximum(self.class_sizes[classes], 1)
-        return classes, np.log(own + self.left[classes] * np.exp(chain) + 1e-300)
-
-    def chains(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and log-chance of its subwords given the class."""
-        encoded = [_encoder(self.tokenizer_file)._word(w) for w in distinct]
-        lengths = np.array([len(e) // 2 for e in encoded], np.int64)
-        ids = np.frombuffer(b"".join([e + b"\xff\xff" for e in encoded]), "<u2").astype(np.int64)
-        ends = np.cumsum(lengths + 1)
-        starts = ends - lengths - 1
-        before = np.concatenate([[BEGIN], ids[:-1]])
-        before[starts] = BEGIN
-        chance = self._after(before, ids)
-        chance[starts] = self.first[ids[starts]]
-        return self.class_of[ids[starts]], np.add.reduceat(chance, starts) if len(starts) else np.zeros(0)
-
-    def _after(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Log-chance of a subword after another: its share there, drawn towards an even one."""
-        pull = 2.0
-        seen, all_ = self.pairs.of(before << 16 | ids), self.pairs.of(before << 16 | BEGIN)
-        return np.log((seen + pull / 65536) / (all_ + pull))
+
+def _chains(texts: pa.Array, tokenizer_file: str, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts' subwords one after another, each text between two ends, and each text's length."""
+    owner, codes, distinct = words(texts)
+    return _chained(owner, codes, distinct, len(texts), tokenizer_file, numbers)
+
+
+def _chained(
+    owner: np.ndarray, codes: np.ndarray, distinct: pa.Array, count: int, tokenizer_file: str, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    end = b"\xfe\xff"
+    chains = joined(_encoded(distinct, tokenizer_file), codes, owner, count)
+    ids = np.frombuffer(b"".join([end + c + end for c in chains]), "<u2")
+    return numbers[ids], np.array([len(c) // 2 + 1 for c in chains], np.int64)
+
+
+def _encoded(distinct: pa.Array, tokenizer_file: str) -> list[bytes]:
+    encoder = _encoder(tokenizer_file)
+    return [encoder._word(w) or b"\xff\xff" for w in distinct.to_pylist()]
 
 
 def _word_hashes(distinct: pa.Array) -> np.ndarray:
@@ -102,7 +88,7 @@ def _word_hashes(distinct: pa.Array) -> np.ndarray:
 def learn(docs: DataFrame, tokenizer_file: str) -> tuple[LanguageModel, DataFrame]:
     """The model, and the count of every word by its hash, from the texts of ``docs``.
 
-    All texts are counted. The tokenizer must have fewer than 65,534 ids.
+    All texts are counted, and all train the model. The tokenizer must have fewer than 65,534 ids.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,44 +102,28 @@ def learn(docs: DataFrame, tokenizer_file: str) -> tuple[LanguageModel, DataFram
     known, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     known, documents = known or 0, docs.count()
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoder = _encoder(tokenizer_file)
-            encoded = [encoder._word(w) + b"\xff\xff" for w in batch.column("word").to_pylist()]
-            lengths = np.array([len(e) // 2 for e in encoded], np.int64)
-            ids = np.frombuffer(b"".join(encoded), "<u2").astype(np.int64)
-            before = np.concatenate([[BEGIN], ids[:-1]])[: len(ids)]
-            before[np.cumsum(lengths) - lengths] = BEGIN
-            keys, at = np.unique(before << 16 | ids, return_inverse=True)
-            n = np.bincount(at, np.repeat(batch.column("n").to_numpy(zero_copy_only=False), lengths), len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
-
-    pairs = counts.select("word", "n").mapInArrow(pair, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs = pairs.checkpoint()
-    every = pairs.agg(F.sum("n")).first()[0] or 0
-    found = pairs.filter(F.col("n") >= FREQUENT * every).toArrow()  # at most a million pairs
-    found = _sorted(found["key"], found["n"])
+            encoded = _encoded(batch.column("word"), tokenizer_file)
+            ids = np.frombuffer(b"".join(encoded), "<u2")
+            n = np.repeat(batch.column("n").to_numpy(zero_copy_only=False), [len(e) // 2 for e in encoded])
+            found = np.bincount(ids, n, 65536).astype(np.int64)
+            at = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["id", "n"])
+
+    ids = counts.select("word", "n").mapInArrow(subwords, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    share = np.full(65536, SMOOTHING)
+    share[ids["id"].to_numpy()] += ids["n"].to_numpy()
+    share[END] += documents
+    # Ids that the tokenizer doesn't have get no number.
+    existing = np.concatenate([np.arange(_encoder(tokenizer_file).tokenizer.get_vocab_size()), [END, DROPPED]])
+    order = existing[np.argsort(-share[existing], kind="stable")]
+    numbers = np.zeros(65536, np.int64)
+    numbers[order] = np.arange(len(order))
     often = counts.filter(F.col("n") >= FREQUENT * known).toArrow()  # at most a million words
-    frequent = _sorted(often["hash"], often["n"])
-
-    # The share of a subword among those after another needs the sum over the pairs that are kept.
-    before, starts = np.unique(found.keys >> 16, return_index=True)
-    sums = np.add.reduceat(found.counts, starts) if len(starts) else np.zeros(0, np.int64)
-    keys = np.concatenate([found.keys, before << 16 | BEGIN])
-    order = np.argsort(keys)
-    table = Counts(keys[order], np.concatenate([found.counts, sums])[order])
-
-    share = min(1.0, TRAINING_DOCUMENTS / max(documents, 1))
-    sample = docs.select("text").sample(share, seed=3)
-    class_of, first, attention = _train(sample, table, tokenizer_file)
-    encoder = _encoder(tokenizer_file)
-    own = [int.from_bytes(encoder._word(w)[:2] or b"\xff\xff", "little") for w in often["word"].to_pylist()]
-    sizes = np.bincount(class_of, table.of(np.int64(BEGIN) << 16 | np.arange(65536)) * (np.arange(65536) != BEGIN), CLASSES)
-    taken = np.bincount(class_of[np.array(own, np.int64)], often["n"].to_numpy(), CLASSES)
-    left = 1 - KEPT * np.minimum(taken / np.maximum(sizes, 1), 1)
+    attention = _train(docs.select("text"), Attention(len(order), share[order]), tokenizer_file, numbers)
     model = LanguageModel(
-        tokenizer_file, known + documents, distinct + (documents > 0), documents, frequent, table, class_of, first,
-        np.maximum(sizes, taken), left, attention,
+        tokenizer_file, known + documents, distinct + (documents > 0), documents, _sorted(often["hash"], often["n"]), numbers, attention
     )
     return model, counts.select("hash", "n")
 
@@ -164,55 +134,40 @@ def _sorted(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> Counts:
     return Counts(keys[order], counts[order])
 
 
-def _train(sample: DataFrame, pairs: Counts, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray, Attention]:
-    """Classes of first subwords, their log-chances there, and the attention model."""
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            owner, codes, distinct = words(pc.ascii_lower(text_array(batch, "text")))
-            encoder = _encoder(tokenizer_file)
-            own = np.array([int.from_bytes(encoder._word(w)[:2] or b"\xff\xff", "little") for w in distinct.to_pylist()], np.int32)
-            starts = bounds(owner, batch.num_rows)
-            room = np.maximum(np.diff(starts) - STRETCH, 0)
-            begin = starts[:-1] + np.random.default_rng(7).integers(0, room + 1)
-            place = np.arange(len(codes)) - begin[owner]
-            taken = (place >= 0) & (place < STRETCH)
-            starts = bounds(owner[taken], batch.num_rows).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(starts, own[codes[taken]])], ["ids"])
-
-    texts = [np.array(r, np.int64) for r in sample.mapInArrow(firsts, "ids array<int>").toArrow()["ids"].to_pylist()]
-    totals = np.array(pairs.of(np.int64(BEGIN) << 16 | np.arange(65536)), float)
-    totals[BEGIN] = 0
-    own = np.argsort(-totals, kind="stable")[:OWN_CLASSES]
-    class_of = np.full(65536, -1, np.int64)
-    class_of[own] = np.arange(OWN_CLASSES)
-    # Group the others by which frequent words stand next to them.
-    beside = np.zeros((65536, OWN_CLASSES), np.float32)
-    for ids in texts:
-        for left, right in ((ids[:-1], ids[1:]), (ids[1:], ids[:-1])):
-            near = class_of[right] >= 0
-            np.add.at(beside, (left[near], class_of[right[near]]), 1)
-    seen = np.flatnonzero((beside.sum(1) > 0) & (class_of < 0))
-    class_of[class_of < 0] = OWN_CLASSES + GROUPS - 1
-    if len(seen) >= GROUPS:
-        points = np.sqrt(beside[seen] / beside[seen].sum(1, keepdims=True))
-        middles = points[np.argsort(-totals[seen], kind="stable")[: GROUPS]].copy()
-        for _ in range(8):
-            nearest = (points @ middles.T - (middles**2).sum(1) / 2).argmax(1)
-            for group in range(GROUPS):
-                if (nearest == group).any():
-                    middles[group] = points[nearest == group].mean(0)
-        class_of[seen] = OWN_CLASSES + nearest
-    sums = np.bincount(class_of, totals + SMOOTHING, CLASSES)
-    first = np.log((totals + SMOOTHING) / sums[class_of])
-    attention = Attention(CLASSES)
-    last = CLASSES - 1
-    sequences = [np.concatenate([[last], class_of[ids], [last]]) for ids in texts]
-    if sequences:
-        flat, length = np.concatenate(sequences), np.array([len(s) - 1 for s in sequences])
-        places, there, scored = windows(np.cumsum(length + 1) - length - 1, length)
-        attention.train(flat[places], flat[places + 1], there)
-    return class_of, first, attention
+def _train(texts: DataFrame, model: Attention, tokenizer_file: str, numbers: np.ndarray) -> Attention:
+    """Train the model on all texts, in tasks."""
+    names = list(model.weights)
+    ends = np.cumsum([len(model.weights[n]) for n in names])
+    squares = {n: np.zeros((len(w), 1), np.float32) for n, w in model.weights.items()}
+    columns = [f"c{i}" for i in range(WIDTH + 1)]  # a row's weights and its squares
+    stacked = lambda: np.hstack([np.vstack([model.weights[n] for n in names]), np.vstack([squares[n] for n in names])])
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, slopes = copy.deepcopy(model), copy.deepcopy(squares)
+        uses = np.zeros(ends[-1], np.int64)
+        for batch in slices(batches, "text", TRAINED_BYTES):
+            flat, length = _chains(pc.ascii_lower(text_array(batch, "text")), tokenizer_file, numbers)
+            places, there, _ = windows(np.cumsum(length + 1) - length - 1, length)
+            ids, targets = flat[places], flat[places + 1]
+            own.train(ids, targets, there, slopes, RATE)
+            found = own.uses(ids, targets, there)
+            uses += np.concatenate([found[n] for n in names])
+        after = np.hstack([np.vstack([own.weights[n] for n in names]), np.vstack([slopes[n] for n in names])])
+        at = np.flatnonzero(uses)
+        change = (after - stacked())[at].astype(float) * uses[at, None]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(uses[at]), *map(pa.array, change.T.copy())], ["row", "uses", *columns])
+
+    schema = "row long, uses long, " + ", ".join(f"{c} double" for c in columns)
+    for number in range(ROUNDS):
+        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
+        sums = part.mapInArrow(trained, schema).groupBy("row").agg(F.sum("uses").alias("uses"), *[F.sum(c).alias(c) for c in columns])
+        found = sums.toArrow()  # a row for each row of weights
+        after = stacked()
+        change = np.column_stack([found[c].to_numpy() for c in columns]) / found["uses"].to_numpy()[:, None]
+        after[found["row"].to_numpy()] += change.astype(np.float32)
+        for name, rows in zip(names, np.split(after, ends[:-1])):
+            model.weights[name], squares[name] = rows[:, :WIDTH].copy(), rows[:, WIDTH:].copy()
+    return model
 
 
 def _score_batch(batch: pa.RecordBatch, model: LanguageModel) -> tuple[np.ndarray, ...]:
@@ -222,19 +177,12 @@ def _score_batch(batch: pa.RecordBatch, model: LanguageModel) -> tuple[np.ndarra
     n_words = np.diff(bounds(owner, count))
     hashes = _word_hashes(distinct)
     seen = model.words.of(hashes)
-    classes, chain = model.word_chances(distinct.to_pylist(), seen)
-    # Each text is preceded and followed by an end.
-    last = CLASSES - 1
-    starts = np.cumsum(n_words + 2) - n_words - 2
-    flat = np.full(len(codes) + 2 * count, last, np.int16)
-    flat[np.arange(len(codes)) + 2 * owner + 1] = classes[codes]
-    total = np.bincount(owner, chain[codes], count)
-    places, _, scored = windows(starts, n_words + 1)
-    text_of = np.repeat(np.arange(count), n_words + 2)
-    for at in range(0, len(places), 2048):
-        part, own = places[at : at + 2048], scored[at : at + 2048]
-        chances = model.attention.log_chances(flat[part].astype(np.int64), flat[part + 1].astype(np.int64), own)
-        total += np.bincount(text_of[part[own]], chances, count)
+    flat, length = _chained(owner, codes, distinct, count, model.tokenizer_file, model.numbers)
+    places, _, scored = windows(np.cumsum(length + 1) - length - 1, length)
+    text_of, total = np.repeat(np.arange(count), length + 1), np.zeros(count)
+    for at in range(0, len(places), 512):
+        part, own = places[at : at + 512], scored[at : at + 512]
+        total += np.bincount(text_of[part[own]], model.attention.log_chances(flat[part], flat[part + 1], own), count)
     base = np.log10((seen + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1)))
     known = seen[codes] > 0
     end = np.log10((model.documents + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1)))

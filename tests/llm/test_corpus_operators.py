@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,6 +276,15 @@ def test_language_model_beats_word_counts_on_held_out_text(spark, data_dir, empt
     assert language_model.score(empty, model, counts).count() == 0
 
 
+def test_every_part_of_every_text_trains_the_model(spark):
+    texts = ["the " * 4000 + "zebra " + "of " * 4000, "a river", None]
+    file = tokenizer("word_bpe_49k.json")
+    model, _ = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"), file)
+    flat, _ = language_model._chains(pa.array(["the zebra of a river"]), file, model.numbers)
+    untrained = attention.Attention(len(model.attention.bias)).weights["token"]
+    assert (model.attention.weights["token"][flat] != untrained[flat]).any(1).all()
+
+
 def test_checksums_of_jobs(spark, data_dir):
     from lapstream.llm import jobs
 
