@@ -285,6 +285,16 @@ def test_every_part_of_every_text_trains_the_model(spark):
     assert (model.attention.weights["token"][flat] != untrained[flat]).any(1).all()
 
 
+def test_context_tells_words_with_the_same_beginning_apart(spark):
+    # The words are made up for the test.
+    texts = ["left qxa " * 100, "right qxb " * 100] * 40
+    model, counts = language_model.learn(spark.createDataFrame([(f"{i} {t}",) for i, t in enumerate(texts)], "text string"), tokenizer("word_bpe_49k.json"))
+    new = ["left qxa " * 5, "right qxb " * 5, "left qxb " * 5, "right qxa " * 5]
+    rows = spark.createDataFrame(list(enumerate(new)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score(rows, model, counts).collect()}
+    assert found[0] + found[1] > found[2] + found[3] + 1
+
+
 def test_checksums_of_jobs(spark, data_dir):
     from lapstream.llm import jobs
 
