@@ -295,6 +295,13 @@ def test_context_tells_words_with_the_same_beginning_apart(spark):
     assert found[0] + found[1] > found[2] + found[3] + 1
 
 
+def test_a_rare_word_counts_in_a_large_corpus(spark):
+    rows = spark.createDataFrame([("the " * 20_000 + f"{i}",) for i in range(60)] + [("zebra",)], "text string")
+    model, _ = language_model.learn(rows, tokenizer("word_bpe_49k.json"))
+    number = lambda word: language_model._chains(pa.array([word]), model.tokenizer_file, model.numbers)[0][1]
+    assert model.attention.bias[number("zebra")] == pytest.approx(model.attention.bias[number("giraffe")] + np.log(1.1 / 0.1), abs=1e-3)
+
+
 def test_checksums_of_jobs(spark, data_dir):
     from lapstream.llm import jobs
 
