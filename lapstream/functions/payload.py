@@ -7,30 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# NaN and infinities, which JSON has no numbers for, as feeds write them.
+NON_NUMERIC = "NaN|-?Infinity"
+
+
 def parse_payload(value: Column, schema: T.StructType) -> Column:
     """Parse a UTF-8 JSON message value into a struct of ``schema``.
 
     A field of the wrong type is NULL on its own and unknown fields are ignored. A value that is NULL,
-    empty or anything but one JSON object gives NULL, whose fields are NULL too.
+    empty or anything but one JSON object gives NULL, whose fields are NULL too. A bare NaN or infinity is a
+    number; a string that spells one is not.
     """
-    return _one_object(value, schema)
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return only_value(value.cast("string"), schema, numbers)
 
 
-def _one_object(value: Column, kind: T.DataType) -> Column:
-    """The JSON object that is all of ``value``, as ``kind``; NULL if it is anything else.
+def only_value(text: Column, kind: T.DataType, numbers: list[str] = ()) -> Column:
+    """The JSON value that is all of ``text``, read as ``kind``; NULL if it is anything else.
 
-    The reader stops after a first value, so text behind it would go unnoticed. Read as the only
-    element of an array, it can't. Bare NaN and infinities are numbers, but strings that spell them are not: they are
-    only allowed for values that can't be read without them.
+    The reader stops after a first value, so text behind it would go unnoticed; read as the only element of an
+    array, it can't. Bare NaN and infinities need a reader that also takes strings for them. It is used only
+    where the text holds such a word, after such strings in the fields ``numbers`` have become null.
     """
-    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
 
-    def read(non_numeric: str) -> Column:
+    def read(text: Column, non_numeric: str) -> Column:
         options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": non_numeric}
-        found = F.from_json(text, T.ArrayType(kind), options)
-        return F.when(F.array_size(found) == 1, found[0])
+        found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), options)
+        # A lambda's variable holds the parsed array, so that the text is parsed once.
+        return F.transform(F.array(found), lambda a: F.when(F.size(a) == 1, a[0]))[0]
 
-    return F.coalesce(read("false"), read("true"))
+    cleaned = text
+    if numbers:
+        quoted = f'("(?:{"|".join(numbers)})"\\s*:\\s*)"[+-]?(?:NaN|INF|Infinity)"'
+        cleaned = F.regexp_replace(text, quoted, "$1null")
+    special = text.contains("NaN") | text.contains("Infinity") | text.contains("INF")
+    return F.when(special, read(cleaned, "true")).otherwise(read(text, "false"))
 
 
 def bare_numbers(json: Column, fields: list[str]) -> Column:
@@ -40,7 +51,7 @@ def bare_numbers(json: Column, fields: list[str]) -> Column:
     """
     if not fields:
         return json
-    return F.regexp_replace(json, f'("(?:{"|".join(fields)})":)"(NaN|-?Infinity)"', "$1$2")
+    return F.regexp_replace(json, f'("(?:{"|".join(fields)})":)"({NON_NUMERIC})"', "$1$2")
 
 
 def encode_value(*columns: str | Column) -> Column:
@@ -61,7 +72,7 @@ def encode_key(column: str | Column) -> Column:
 
 def top_level_fields(value: Column) -> Column:
     """Distinct top-level field names of a JSON object, or NULL for anything that is not one."""
-    fields = _one_object(value, T.MapType(T.StringType(), T.StringType()))
+    fields = only_value(value.cast("string"), T.MapType(T.StringType(), T.StringType()))
     return F.array_distinct(F.map_keys(fields))
 
 

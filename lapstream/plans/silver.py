@@ -55,21 +55,25 @@ def silver_tables(spark: SparkSession, folder: str, names=None) -> dict[str, Dat
     return {n: silver(source.bronze(n), n) for n in (names or ENTITIES)}
 
 
-def run_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def refine_fresh(spark: SparkSession, folder: str, name: str) -> Lakehouse:
     """Refine one entity from the bronze tables in ``folder`` into a fresh lakehouse.
 
-    Returns the silver table as written.
+    Its bronze, distinct, clean and quarantined counts are stored as the report ``silver_funnel``.
     """
     lakehouse = Lakehouse.fresh(spark, f"silver-{name}")
-    refine(ParquetFolder(spark, folder).bronze(name), lakehouse, name)
-    return lakehouse.read("silver", name)
+    counts = refine(ParquetFolder(spark, folder).bronze(name), lakehouse, name)
+    lakehouse.replace(spark.createDataFrame([tuple(counts.values())], FUNNEL_SCHEMA), "reports", "silver_funnel")
+    return lakehouse
+
+
+def run_silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The silver table of one entity, as written by :func:`refine_fresh`."""
+    return refine_fresh(spark, folder, name).read("silver", name)
 
 
 def run_quarantine(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Refine one entity into a fresh lakehouse; returns the quarantine table as written."""
-    lakehouse = Lakehouse.fresh(spark, f"quarantine-{name}")
-    refine(ParquetFolder(spark, folder).bronze(name), lakehouse, name)
-    return lakehouse.read("quarantine", name)
+    """The quarantine table of one entity, as written by :func:`refine_fresh`."""
+    return refine_fresh(spark, folder, name).read("quarantine", name)
 
 
 def silver_meetings_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from lapstream.entities import TIMED_ENTITIES, entity
 from lapstream.operators import timeline as tl
 from lapstream.plans.expected_sql import silver_with
 from lapstream.plans.silver import silver_tables
+from lapstream.session import new_run_dir
 
 FEED_COLUMNS = ("session_key", "arrival", "seq", "is_copy", "is_delayed")
 
@@ -23,25 +24,27 @@ def event_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds to wait before each event at 60 times real speed."""
-    return tl.event_gaps(tl.event_timeline(_silver(spark, folder)))
-
-
-def _event_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """The timeline without its records, which delays and repeats don't depend on."""
-    return tl.event_timeline(_silver(spark, folder), session_size="_n").select("session_key", "seq", "_n")
+    return tl.event_gaps(tl.event_times(_silver(spark, folder)))
 
 
 def disturbed_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline with ~3% of events delayed and ~2% of on-time events sent twice."""
-    return tl.disturbed_feed(_event_numbers(spark, folder), seed=0).select(*FEED_COLUMNS)
+    return tl.disturbed_feed(tl.event_numbers(_silver(spark, folder)), seed=0).select(*FEED_COLUMNS)
 
 
 def delivery_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Events sent, copies added and events delayed in the disturbed feed; no order of arrival is needed for it."""
-    delayed = tl.delay_events(_event_numbers(spark, folder), seed=0)
+    delayed = tl.delay_events(tl.event_numbers(_silver(spark, folder)), seed=0)
     return tl.delivery_counts(tl.inject_duplicates(delayed, seed=0))
 
 
+def replay_lag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each delayed event of the disturbed feed arrived behind its place in the timeline."""
+    path = new_run_dir(spark, "feed")  # read three times
+    disturbed_feed_job(spark, folder).write.parquet(path)
+    return tl.replay_lags(spark.read.parquet(path))
+
+
 def timed_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per session and entity: records that carry a usable time and those left out."""
     return tl.timed_records(_silver(spark, folder))

@@ -1,6 +1,6 @@
 """Tables: read-only folders of parquet tables, and the lakehouse that the pipeline maintains.
 
-The lakehouse keeps four layers (bronze, silver, quarantine, marts) as catalog tables with
+The lakehouse keeps its layers (bronze, silver, quarantine, current, marts, reports) as catalog tables with
 explicit locations under one root folder, so the data outlives the session and a new session can
 re-register it. Bronze is append-only and written one micro-batch per subfolder; every other
 layer is replaced whole on each run.
@@ -60,7 +60,7 @@ class Lakehouse:
     prefix: str = "lake"
     fmt: str = "parquet"
 
-    LAYERS = ("bronze", "silver", "quarantine", "marts")
+    LAYERS = ("bronze", "silver", "quarantine", "current", "marts", "reports")
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")

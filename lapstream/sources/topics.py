@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapstream.operators.sequence import sequence_within
-from lapstream.sources.files import path_exists
+from lapstream.sources.files import folders
 
 # Columns of a topic record, as a Kafka source presents them.
 RECORD_SCHEMA = T.StructType(
@@ -42,12 +41,14 @@ def _exact_glob(path: str) -> str:
 
 
 class FileTopicLog:
-    """Topic records kept as parquet files under one path (a folder, or a single file)."""
+    """Topic records kept as parquet files under one path (a folder, or a single file).
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 1):
+    Each call of :meth:`publish` adds a folder of its own and counts as one partition of its topics.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partitions = partitions
 
     @staticmethod
     def _subscribe(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
@@ -57,45 +58,38 @@ class FileTopicLog:
 
     def read(self, topics: Iterable[str] | None = None) -> DataFrame:
         """All records of the given topics (all topics if None), as a batch."""
-        df = self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        reader = self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+        df = reader.parquet(self.path)
         return self._subscribe(df, topics)
 
     def read_stream(
         self, topics: Iterable[str] | None = None, max_files_per_trigger: int | None = None
     ) -> DataFrame:
         """The records of the given topics as a stream that starts from the earliest record."""
-        reader = self.spark.readStream.schema(RECORD_SCHEMA)
+        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return self._subscribe(reader.parquet(_exact_glob(self.path)), topics)
 
     def publish(self, messages: DataFrame, order: list[str] | None = None) -> None:
-        """Append messages (``topic, key, value``) to the log.
+        """Append messages (``topic, key, value``) to the log, in ``order`` when given.
 
-        The log assigns positions as a broker would: a message goes to partition
-        ``hash(key) mod partitions`` and takes the next offsets of that partition, in ``order``
-        when given. Offsets are numbered without a single-task step (see ``sequence_within``).
+        The number of the call is the messages' partition; their offsets rise in order and may have gaps. So
+        (partition, offset) is unique and follows the order of arrival, and nothing published before is read.
         """
-        placed = messages.withColumn(
-            "partition",
-            F.when(F.col("key").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.hash("key"), F.lit(self.partitions)))
-            .cast("int"),
+        number = len(folders(self.spark, self.path))
+        if order:
+            messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = messages.select(
+            F.col("key").cast("binary"),
+            F.col("value").cast("binary"),
+            "topic",
+            F.lit(number).alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
+            F.current_timestamp().alias("timestamp"),
         )
-        start = self._next_offsets()
-        numbered = sequence_within(placed, ["topic", "partition"], order or ["key", "value"], "_n")
-        rows = (
-            numbered.join(start, ["topic", "partition"], "left")
-            .withColumn("offset", F.coalesce("_next", F.lit(0)) + F.col("_n") - 1)
-            .withColumn("timestamp", F.current_timestamp())
-            .select(*RECORD_COLUMNS)
-        )
-        rows.write.mode("append").parquet(self.path)
-
-    def _next_offsets(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], "topic string, partition int, _next bigint")
-        return self.read().groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        # Two publishers that find the same number can't mix their records: the later one fails.
+        rows.write.mode("error").parquet(f"{self.path}/publish-{number:09d}")
 
 
 class KafkaTopics:

@@ -49,12 +49,23 @@ def test_top_driver_row_is_trimmed_before_the_shuffle(spark, small):
 
 def test_aggregates_combine_before_shuffling(spark, small):
     log = FileTopicLog(spark, f"{small}/topic_messages.parquet")
-    responses = ParquetFolder(spark, small).table("api_responses")
-    for df in (field_inventory(log.read()), counted_responses(responses)):
-        text = plan(df)
-        first_exchange = text.index("Exchange")
-        assert "HashAggregate" in text[:first_exchange] or "SortAggregate" in text[:first_exchange] or \
-            "ObjectHashAggregate" in text[:first_exchange]
+    text = plan(field_inventory(log.read()))
+    assert "HashAggregate" in text[: text.index("Exchange")]
+
+
+def test_response_bodies_are_not_grouped(spark, small):
+    text = plan(counted_responses(ParquetFolder(spark, small).table("api_responses")))
+    grouped = [step for step in text.split("\n\n") if "Aggregate" in step.split("\n")[0]]
+    assert any("partial_max_by" in step for step in grouped)
+    assert not any("body" in step for step in grouped)
+
+
+def test_records_are_not_sorted_where_only_their_order_counts(spark, small):
+    from lapstream.plans import timeline
+
+    for job in (timeline.event_gaps_job, timeline.disturbed_feed_job):
+        # What the numbering wrote for its sort, before the rest of the plan.
+        assert "value#" not in plan(job(spark, small)), job.__name__
 
 
 def test_fact_tables_read_only_what_dedup_needs(spark, small):
