@@ -56,3 +56,10 @@ def joined(pieces: list[bytes], codes: np.ndarray, owner: np.ndarray, count: int
     """For each text, the bytes of its pieces one after another."""
     starts, codes = bounds(owner, count).tolist(), codes.tolist()
     return [b"".join([pieces[c] for c in codes[a:b]]) for a, b in zip(starts, starts[1:])]
+
+
+def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, with a line feed between two, and where each text ends; no text may be NULL."""
+    whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "\n")
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer(whole[0].as_buffer(), np.uint8), np.cumsum(sizes + 1) - 1
