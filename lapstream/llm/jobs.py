@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapstream.llm import (
     byte_bpe,
+    collocations,
     content_sort,
     divergence,
     fuzzy_lines,
@@ -20,6 +21,8 @@ from lapstream.llm import (
     language_model,
     mixture,
     near_duplicates,
+    personal_data,
+    source_audit,
     token_files,
     toxicity,
 )
@@ -126,3 +129,29 @@ def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = language_model.learn(docs.filter(~held_out), tokenizer_file("word_bpe_49k.json"))
     scored = language_model.score(docs, model, counts)
     return scored.withColumn("held_out", held_out)
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source differs from the others of its language, and the terms that make the difference."""
+    return source_audit.source_divergence(documents(spark, folder))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the clear cases of personal data in each document, a checksum of them, and all spans found."""
+    docs = documents(spark, folder)
+    found = personal_data.personal_data(docs, personal_data.learn(docs))
+    clear = F.filter("spans", lambda span: span["clear"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(clear, lambda span: span["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(clear), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, folder))
