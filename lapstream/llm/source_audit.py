@@ -26,7 +26,7 @@ REPORTED = 200
 # Shares are whole numbers of this unit, so that all sums are exact.
 UNIT = 1_000_000_000
 GROUP = ["lang", "source"]
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 16 << 20
 
 # Bytes of letters: A to Z, a to z, and those of all characters beyond ASCII.
 _CODES = np.arange(256)
@@ -69,8 +69,9 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _share(count: Column, total: Column) -> Column:
     """1 + floor(UNIT (count + 1) / total), exact beyond 64 bits."""
-    wide = "decimal(38,0)"
-    return 1 + F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)"), total.cast(wide))
+    wide = F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)"), total.cast("decimal(38,0)"))
+    fits = count < (2**63 - 1) // UNIT - 1
+    return 1 + F.when(fits, F.call_function("div", (count + 1) * UNIT, total)).otherwise(wide)
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -120,7 +121,9 @@ def source_divergence(
     alone = found.join(shared, "digest", "left_anti").select(*GROUP, "digest", F.lit("").alias("text"), "count", "documents")
     apart = found.join(shared, "digest", "left_semi").select(*GROUP, "digest", F.col("term").alias("text"), "count", "documents")
     term = ["lang", "digest", "text"]
-    by_source = alone.unionAll(apart).groupBy("source", *term).agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    # One shuffle serves both sums: first those of each source, then those of the language.
+    dealt = alone.unionAll(apart).repartition("lang", "digest")
+    by_source = dealt.groupBy("source", *term).agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     uses = F.collect_list(F.struct("source", "count")).alias("uses")  # no longer than the list of sources
     kept = by_source.groupBy(*term).agg(uses, F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     kept = stored(kept.filter(F.col("documents") >= least_documents).drop("documents"))
@@ -144,11 +147,11 @@ def source_divergence(
         *GROUP, F.lit("pair").alias("part"), F.col("item.source").alias("item"), F.coalesce("value", F.lit(0)).alias("value")
     )
 
-    own_total = F.filter("sources", lambda s: s["source"] == F.col("use.source"))[0]["total"]
-    q = _share(F.col("count"), F.col("total"))
-    terms = joined.select("*", F.explode("uses").alias("use")).select(
-        "lang", "use.source", "digest", "text", _share(F.col("use.count"), own_total).alias("p"), q.alias("q")
-    )
+    q = _share(F.col("count"), F.col("total")).alias("q")
+    whole = kept.join(languages.select("lang", "total"), "lang").select("lang", "digest", "text", q, "uses")
+    own = languages.select("lang", F.explode("sources").alias("own")).select("lang", "own.*")
+    uses = whole.select("lang", "digest", "text", "q", F.explode("uses").alias("use")).select("*", "use.*").drop("use")
+    terms = uses.join(own, GROUP).withColumn("p", _share(F.col("count"), F.col("total")))
     terms = terms.filter("p > q").select(*GROUP, "digest", "text", _divergence(F.col("p"), F.col("q")).alias("value"))
     # Texts decide between equal values, so all terms with the last value that is reported need theirs.
     best = Window.partitionBy(*GROUP).orderBy(F.desc("value"))
