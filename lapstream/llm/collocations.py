@@ -33,7 +33,7 @@ COVERED = 80
 REPORTED = 2000
 # Documents, and windows of theirs, sampled to split the stream into ranges of like size. They steer only where
 # windows are sorted, never the result.
-SAMPLED_DOCUMENTS, SAMPLED_WINDOWS = 5_000, 50_000
+SAMPLED_DOCUMENTS, SAMPLED_WINDOWS = 1_000, 10_000
 # Text that a task cuts into windows at once.
 SLICE_BYTES = 4 << 20
 _BATCH = 200_000
