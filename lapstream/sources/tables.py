@@ -52,7 +52,7 @@ class Lakehouse:
     """The pipeline's own tables: ``<root>/<layer>/<name>``, registered as ``<prefix>_<layer>.<name>``.
 
     ``fmt`` is the table format of the silver, quarantine and mart layers; bronze is written by
-    streaming micro-batches and is read back with recursive file lookup.
+    streaming micro-batches. Tables may hold further batches in subfolders, so files are looked up recursively.
     """
 
     spark: SparkSession
@@ -111,13 +111,13 @@ class Lakehouse:
         )
         return table
 
-    def bronze(self, name: str | Entity) -> DataFrame:
-        """All rows of a bronze table, read from its location with the declared schema."""
+    def bronze(self, name: str | Entity, batch: str = "") -> DataFrame:
+        """All rows of a bronze table, or of one batch, read from its location with the declared schema."""
         e = entity(name)
         return (
             self.spark.read.schema(e.bronze_schema)
             .option("recursiveFileLookup", "true")
-            .parquet(self.location("bronze", e.name))
+            .parquet(f"{self.location('bronze', e.name)}/{batch}".rstrip("/"))
         )
 
     def append_bronze(self, df: DataFrame, name: str | Entity, batch: str) -> None:
@@ -141,12 +141,19 @@ class Lakehouse:
         location = self.location(layer, name)
         df.write.mode("overwrite").format(self.fmt).save(location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} USING {self.fmt} LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {table} USING {self.fmt} "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
         )
         self.spark.sql(f"REFRESH TABLE {table}")
         return table
 
+    def append(self, df: DataFrame, layer: str, name: str, batch: str) -> None:
+        """Add rows to a replaced table, in a folder named after the batch; the same batch again replaces itself."""
+        df.write.mode("overwrite").format(self.fmt).save(f"{self.location(layer, name)}/{batch}")
+        self.spark.sql(f"REFRESH TABLE {self.table_name(layer, name)}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         if layer == "bronze":
             return self.bronze(name)
-        return self.spark.read.format(self.fmt).load(self.location(layer, name))
+        reader = self.spark.read.format(self.fmt).option("recursiveFileLookup", "true")
+        return reader.load(self.location(layer, name))
