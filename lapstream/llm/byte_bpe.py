@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 20
 # Pieces of up to this many bytes share matrices by length; longer ones go one by one.
 _MOST_CELLS = 1 << 22
+# Closing up after each merge would take quadratic time in pieces of more bytes than this; they go through a heap.
+LONG_PIECE = 2_000
 
 
 class ByteBpe:
@@ -48,6 +51,7 @@ class ByteBpe:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.pairs: dict[int, int] | None = None
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
@@ -122,6 +126,35 @@ class ByteBpe:
             right = np.minimum(at, ranks.shape[1] - 1)
             ranks[every, right] = self._pair_ranks(ids[every, right], ids[every, right + 1])
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """Merge one long piece: the next merge comes from a heap, and neighbours are linked."""
+        if self.pairs is None:
+            used = self.ranks != _NO_RANK
+            self.pairs = dict(zip(self.keys[used].tolist(), self.ranks[used].tolist()))
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        rank_of = self.pairs.get
+        heap = [
+            (rank, at, left, right)
+            for at, (left, right) in enumerate(zip(ids, ids[1:]))
+            if (rank := rank_of(left << 32 | right)) is not None
+        ]
+        heapify(heap)
+        while heap:
+            rank, at, left, right = heappop(heap)
+            second = after[at]
+            if ids[at] != left or second == len(ids) or ids[second] != right:
+                continue  # one of the two has been merged since
+            ids[at], ids[second] = rank, -1
+            after[at] = third = after[second]
+            if third < len(ids):
+                before[third] = at
+            for first in (before[at], at):
+                if first >= 0 and after[first] < len(ids):
+                    pair = ids[first], ids[after[first]]
+                    if (rank := rank_of(pair[0] << 32 | pair[1])) is not None:
+                        heappush(heap, (rank, first, *pair))
+        return [i for i in ids if i >= 0]
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as little-endian unsigned 32-bit integers."""
         encoded = pa.array(pieces, pa.string()).cast(pa.binary())
@@ -139,6 +172,11 @@ class ByteBpe:
             width = int(lengths[rows].max())
             if not width:
                 continue
+            if width > LONG_PIECE:
+                for row in rows.tolist():
+                    piece = self.of_byte[content[starts[row] : starts[row + 1]]].tolist()
+                    result[row] = np.array(self._merge_long(piece), "<u4").tobytes()
+                continue
             cells = np.arange(width)
             inside = cells < lengths[rows][:, None]
             at = np.where(inside, starts[rows][:, None] + cells, 0)

@@ -85,9 +85,14 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as bytes of this encoder's number type."""
-        # The tokenizer lower-cases as well; doing it first leaves fewer distinct words.
-        owner, codes, distinct = words(pc.ascii_lower(texts))
-        return joined([self._word(w) for w in distinct.to_pylist()], codes, owner, len(texts))
+        owner, codes, distinct = words(texts)
+        # The tokenizer composes characters, then lower-cases. Lower-casing first makes words known sooner, but some
+        # letters compose with their marks only in lower case; words in which anything composes stay as they are.
+        pieces = []
+        for word, low in zip(distinct.to_pylist(), pc.ascii_lower(distinct).to_pylist()):
+            settled = low.isascii() or (is_normalized("NFC", word) and is_normalized("NFC", low))
+            pieces.append(self._word(low if settled else word))
+        return joined(pieces, codes, owner, len(texts))
 
 
 @lru_cache(maxsize=2)

@@ -28,6 +28,7 @@ PROSE = " ".join(f"word{i % 97} of the {i}" for i in range(120))
 TEXTS = [
     None, "", " \n\t", "one", "one two  three", PROSE, PROSE + " more", PROSE.replace(" ", "\n", 3), "x" * 40_000,
     "a\n\nb\na\nb \x0b c\x0cd\r", "é Ünï    x  y", "don't I'll 12 345 !!! ## $ <b>", PROSE.upper(), "\x1c a \x1cb",
+    "W\u030a J\u030c H\u0331 w\u030a ABCJ\u030cx E\u0301te\u0301 \u00c9T\u00c9 Re\u0301el R\u00e9el", "ACGT" * 3_000 + " acgt",
     "A long line of made-up words that stands here only to be repeated\nother", "one",
 ]
 
