@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapstream.functions.times import utc_time
@@ -135,3 +135,37 @@ def session_results(bronze: dict[str, DataFrame]) -> DataFrame:
         F.count("stop").alias("n_stops"),
     )
     return sheet.filter("took_part").drop("took_part")
+
+
+def lap_gaps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each driver's place after every lap of a race, with the seconds behind the first and behind the car ahead.
+
+    A lap ends when the driver's next one begins, or, where that is unknown, after its own duration; the earliest such
+    time counts. Takes valid rows, repeats included: only earliest times matter. Laps without a known end are left out.
+    """
+    races = sessions.filter("session_type = 'Race'").select("session_key").distinct()
+    begin, seconds = utc_time("date_start"), F.col("lap_duration")
+    usable = seconds.between(0, 1e9) & ~F.isnan(seconds)
+    duration = F.make_dt_interval(secs=F.when(usable, seconds).cast("decimal(18,6)"))
+    # A lap's row tells when it began to the lap before, and how long it took to itself.
+    own = laps.select(*LAP_KEY, F.lit(True).alias("driven"), (begin + duration).alias("after_duration"))
+    before = laps.select(*LAP_KEY[:2], (F.col("lap_number").cast("long") - 1).alias("lap_number"), begin.alias("next_begins"))
+    ends = (
+        own.unionByName(before, allowMissingColumns=True)
+        .join(races, "session_key", "left_semi")
+        .groupBy(*LAP_KEY)
+        .agg(F.max("driven").alias("driven"), F.coalesce(F.min("next_begins"), F.min("after_duration")).alias("lap_end"))
+        .filter("driven and lap_end is not null")
+        .withColumn("at", F.unix_micros(F.col("lap_end").cast("timestamp")))
+    )
+    # A window holds one lap of one race: a row for each driver.
+    lap = Window.partitionBy("session_key", "lap_number").orderBy("at")
+    earlier = lap.rangeBetween(Window.unboundedPreceding, -1)
+    return ends.select(
+        *LAP_KEY[:2],
+        F.col("lap_number").cast("int"),
+        "lap_end",
+        F.rank().over(lap).alias("place"),
+        ((F.col("at") - F.min("at").over(lap)) / 1e6).alias("gap_to_leader"),
+        ((F.col("at") - F.max("at").over(earlier)) / 1e6).alias("gap_ahead"),
+    )

@@ -33,6 +33,12 @@ def session_results_job(spark: SparkSession, folder: str) -> DataFrame:
     return lp.session_results({n: valid_rows(source.bronze(n), n) for n in names})
 
 
+def lap_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The race chart: each driver's place after every lap, and the gaps to the first and to the car ahead."""
+    source = ParquetFolder(spark, folder)
+    return lp.lap_gaps(*[valid_rows(source.bronze(n), n) for n in ("laps", "sessions")])
+
+
 def settle(bronze_of, lakehouse: Lakehouse, names=None) -> DataFrame:
     """Replace the table of current versions of each entity; returns one report row per record."""
 
@@ -125,6 +131,22 @@ FROM k LEFT JOIN pp USING (session_key, driver_number) LEFT JOIN l USING (sessio
   LEFT JOIN s USING (session_key, driver_number) LEFT JOIN d USING (session_key, driver_number)"""
 
 
+LAP_GAPS_SQL = f"""{silver_with("laps", "sessions")},
+l AS (
+  SELECT session_key, driver_number, lap_number, min({_instant("date_start")}) AS begins,
+    min({_instant("date_start")} + CASE WHEN lap_duration BETWEEN 0 AND 1e9 THEN CAST(round(lap_duration * 1e6) AS BIGINT) END) AS own
+  FROM silver_laps WHERE session_key IN (SELECT session_key FROM silver_sessions WHERE session_type = 'Race') GROUP BY ALL
+), e AS (
+  SELECT l.session_key, l.driver_number, l.lap_number, coalesce(n.begins, l.own) AS us
+  FROM l LEFT JOIN l n ON n.session_key = l.session_key AND n.driver_number = l.driver_number AND n.lap_number = l.lap_number + 1
+)
+SELECT e.session_key, e.driver_number, e.lap_number, make_timestamp(e.us) AS lap_end,
+  CAST(1 + count(o.us) FILTER (o.us < e.us) AS INTEGER) AS place, (e.us - min(o.us)) / 1e6 AS gap_to_leader,
+  (e.us - max(o.us) FILTER (o.us < e.us)) / 1e6 AS gap_ahead
+FROM e JOIN e o ON o.session_key = e.session_key AND o.lap_number = e.lap_number AND o.us IS NOT NULL
+WHERE e.us IS NOT NULL GROUP BY e.session_key, e.driver_number, e.lap_number, e.us"""
+
+
 def _current_sql(name: str) -> str:
     e, keys = ENTITIES[name], RECORD_KEYS[name]
     present = " AND ".join(f"{c} IS NOT NULL" for c in e.required)

@@ -10,9 +10,9 @@ import pytest
 
 from lapstream.operators.asof import latest_before
 from lapstream.operators.corrections import current_versions
-from lapstream.operators.laps import lap_context, session_results, tyre_degradation
+from lapstream.operators.laps import lap_context, lap_gaps, session_results, tyre_degradation
 from lapstream.plans.analysis import settle
-from lapstream.plans.marts import mart, mart_tests
+from lapstream.plans.marts import driver_history, mart, mart_tests
 from lapstream.entities import ENTITIES
 from lapstream.sources.tables import Lakehouse
 
@@ -125,3 +125,21 @@ def test_empty_marts_pass_all_tests(spark):
     marts = {n: mart(n, silver) for n in ("dim_driver", "dim_session", "fact_laps", "fact_pit_stops")}
     rows = mart_tests(marts).collect()
     assert len(rows) == 8 and all((r.status, r.n_failures) == ("PASS", 0) for r in rows)
+
+
+def test_gaps_with_equal_ends_and_an_unknown_next_lap(spark):
+    def lap(driver, number, begins, duration=None):
+        start = f"2024-03-02T15:00:{begins:02d}Z" if begins is not None else ""
+        return {"session_key": 1, "driver_number": driver, "lap_number": number, "date_start": start, "lap_duration": duration}
+
+    laps = [lap(1, 1, 0), lap(1, 2, 10, 9.5), lap(2, 1, 0), lap(2, 2, 10), lap(3, 1, 1, 11.25), lap(3, 1, 1, math.nan), lap(4, 1, None, 5.0)]
+    races = _frame(spark, "sessions", [{"session_key": 1, "session_type": "Race"}])
+    rows = sorted(map(tuple, lap_gaps(_frame(spark, "laps", laps), races).drop("session_key", "lap_end").collect()))
+    assert rows == [(1, 1, 1, 0.0, None), (1, 2, 1, 0.0, None), (2, 1, 1, 0.0, None), (3, 1, 3, 2.25, 2.25)]
+
+
+def test_driver_who_returns_gets_a_new_period(spark):
+    entries = [(1, "Red"), (2, "RED "), (3, None), (4, None), (5, "Red"), (5, "Blue")]
+    drivers = _frame(spark, "drivers", [{"session_key": s, "driver_number": 4, "full_name": "A", "team_name": t} for s, t in entries])
+    rows = driver_history(drivers).orderBy("first_session_key").drop("driver_number", "full_name").collect()
+    assert [tuple(r) for r in rows] == [("Red", 1, 2, 2, False), (None, 3, 4, 2, False), ("Red", 5, 5, 1, True)]
