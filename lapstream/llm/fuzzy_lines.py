@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapstream.llm.linking import similar_groups, small
@@ -28,17 +28,24 @@ BANDS, ROWS = 8, 3
 LENGTH = 5
 # Signatures are made for about this many bytes of text at once, which fit a core's cache.
 SIGNED_BYTES = 1 << 17
+# Pairs are compared in runs of about this many bytes of text.
+COMPARED_BYTES = 1 << 19
+# An odd number for each row of the signature.
+_FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _KEY = ["key", "key_too"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that holds a word, with 128 bits of hash that stand for its text."""
+    """Every line that holds a word."""
     lines = docs.filter("doc_id is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
     )
-    return lines.filter(F.col("content").rlike(r"[^\x20\x09-\x0D]")).withColumns(
-        {"key": F.xxhash64("content"), "key_too": F.xxhash64(F.lit(1), "content")}
-    )
+    return lines.filter(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
+
+
+def _keys() -> list[Column]:
+    """128 bits of hash that stand for a line's text."""
+    return [F.xxhash64("content").alias("key"), F.xxhash64(F.lit(1), "content").alias("key_too")]
 
 
 def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,13 +67,16 @@ def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The hashes of the signature's bands for each set; sets lie one after another and begin at ``starts``."""
+    """The hashes of the signature's bands for each set; sets lie one after another and begin at ``starts``.
+
+    The hashes are well mixed already, so a row's own hash function only multiplies them by its own odd number.
+    """
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
     bands = np.empty((len(starts), BANDS), np.uint64)
     for band in range(BANDS):
         found = np.full(len(starts), band, np.uint64)
-        for row in range(band * ROWS, (band + 1) * ROWS):
-            own = mixed(hashes + np.uint64((row + 1) * 0x9E3779B97F4A7C15 % 2**64))
-            found = mixed(found * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(own, starts))
+        for factor in _FACTORS[band * ROWS : (band + 1) * ROWS]:
+            found = mixed(found * np.uint64(0xC2B2AE3D27D4EB4F) + np.minimum.reduceat(short * factor, starts))
         bands[:, band] = found
     return bands
 
@@ -78,20 +88,49 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = _bands(hashes, bounds(line, batch.num_rows)[:-1])
         offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
         lists = pa.ListArray.from_arrays(offsets, bands.view(np.int64).reshape(-1))
-        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in _KEY), lists], [*_KEY, "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column("content"), lists], ["content", "bands"])
 
 
-def _itemised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each line."""
-    for batch in slices(batches, "content", 2 << 20):
-        line, hashes = _shingles(batch.column("content"))
-        order = np.lexsort((hashes, line))
-        line, hashes = line[order], hashes[order]
-        new = np.ones(len(line), bool)
-        new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
-        starts = bounds(line[new], batch.num_rows).astype(np.int32)
-        items = pa.ListArray.from_arrays(starts, hashes[new].view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), items], ["id", "items"])
+def _distinct(lines: pa.Array, shift: int) -> np.ndarray:
+    """The distinct shingles of all lines in order: the line's number, then the upper ``shift`` bits of the hash."""
+    line, hashes = _shingles(lines)
+    found = np.sort(line.astype(np.uint64) << np.uint64(shift) | hashes >> np.uint64(64 - shift))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])]
+
+
+def _compare(both: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines compared on all their shingles, which are made here and never stored.
+
+    ``own`` lists as many shingles that the centre lacks as any similar line that has one must share one of.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches, "items", COMPARED_BYTES), "centre_items", COMPARED_BYTES):
+            count = batch.num_rows
+            shift = 64 - count.bit_length()
+            row = lambda shingles: (shingles >> np.uint64(shift)).astype(np.int64)
+            items, others = _distinct(batch.column("items"), shift), _distinct(batch.column("centre_items"), shift)
+            both = np.sort(np.concatenate([items, others]))
+            shared = both[1:][both[1:] == both[:-1]]
+            size, other_size, common = (np.bincount(row(x), minlength=count) for x in (items, others, shared))
+            similar = common * 100 >= (size + other_size - common) * percent
+
+            many = batch.column("many").to_numpy(zero_copy_only=False)
+            own = items[many[row(items)]]
+            own = own[~np.isin(own, shared, assume_unique=True)]
+            starts = bounds(row(own), count)
+            needed = np.maximum(1, -(-size * percent // 100) - common)
+            own = own[np.arange(len(own)) - starts[row(own)] < (size - common - needed + 1)[row(own)]]
+            values = (own >> np.uint64(shift - 32)).astype(np.uint32).view(np.int32)
+            lists = pa.ListArray.from_arrays(bounds(row(own), count).astype(np.int32), values)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("centre"), *map(pa.array, (size, common, similar)), lists],
+                ["id", "centre", "size", "common", "similar", "own"],
+            )
+
+    return both.select("id", "centre", "many", "items", "centre_items").mapInArrow(
+        compared, "id long, centre long, size long, common long, similar boolean, own array<int>"
+    )
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -101,21 +140,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     take no part and lose nothing. A NULL text has no lines.
     """
     lines = _lines(docs)
-    places = stored(lines.select("doc_id", "line", *_KEY))
-    signatures = lines.select(*_KEY, "content").mapInArrow(_banded, "key long, key_too long, bands array<long>")
-    signatures = signatures.dropDuplicates(_KEY).withColumn("id", F.monotonically_increasing_id())
-    signatures = stored(signatures)
+    places = stored(lines.select("doc_id", "line", *_keys()))
+    signed = lines.select("content").distinct().mapInArrow(_banded, "content string, bands array<long>")
+    signed = stored(signed.select(F.monotonically_increasing_id().alias("id"), *_keys(), "content", "bands"))
 
     def items_of(ids: DataFrame) -> DataFrame:
-        keys = signatures.join(small(ids), "id", "left_semi").select("id", *_KEY)
-        found = lines.join(small(keys), _KEY).select("id", "content").dropDuplicates(["id"])
-        return found.mapInArrow(_itemised, "id long, items array<long>")
+        return signed.select("id", F.col("content").alias("items")).join(small(ids), "id", "left_semi")
 
-    buckets = signatures.select("id", F.explode("bands").alias("bucket"))
-    linked = similar_groups(buckets, items_of, percent)
+    buckets = signed.select("id", F.explode("bands").alias("bucket"))
+    linked = similar_groups(buckets, items_of, percent, _compare)
     # Lines that are the smallest of their component aren't listed there.
     members = linked.unionAll(linked.select("component", "component")).distinct()
-    groups = signatures.join(members, F.col("id") == F.col("node")).select(*_KEY, "component")
+    groups = signed.join(members, F.col("id") == F.col("node")).select(*_KEY, "component")
     first = F.min(F.struct("doc_id", "line")).alias("first")
     texts = places.groupBy(*_KEY).agg(first, F.count(F.lit(1)).alias("copies"))
     texts = texts.join(groups, _KEY, "left").filter("copies > 1 or component is not null")

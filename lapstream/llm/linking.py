@@ -34,17 +34,24 @@ def small(keys: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    buckets: DataFrame, items_of: Callable[[DataFrame], DataFrame], percent: int
+    buckets: DataFrame,
+    items_of: Callable[[DataFrame], DataFrame],
+    percent: int,
+    compare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` of all sets linked by a Jaccard similarity of ``percent`` or more.
 
     ``buckets`` has a row (``bucket``, ``id``) for every bucket that a set is in; rows may repeat.
     ``items_of`` takes a table of ids and returns their ``id`` and ``items``, an array of distinct
     numbers. Sets that are the smallest of their component, or linked with none, are not listed.
+
+    With ``compare``, ``items`` may be anything that has a size and tells the set, such as its text. It takes the
+    columns ``id, centre, many, items, centre_items`` and ``percent``, and returns what :func:`_intersected` does.
     """
+    compare = compare or _intersected
     ends = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     members = stored(buckets.join(small(ends.filter("first < last").select("bucket")), "bucket").distinct())
-    items = stored(items_of(members.select("id").distinct()).withColumn("size", F.size("items")))
+    items = stored(items_of(members.select("id").distinct()))
     meetings = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
     # The fraction keeps the order of equally central members the same in all buckets.
     central = members.join(meetings, "bucket").groupBy("id").agg(F.sum("met").alias("met"))
@@ -56,7 +63,7 @@ def similar_groups(
             F.max_by("id", F.struct("central", "id")).alias("centre"), (F.count(F.lit(1)) > few).alias("many")
         )
         members = stored(members.join(centres, "bucket").filter("id <> centre"))
-        met = stored(_compared(members.groupBy("id", "centre").agg(F.max("many").alias("many")), items, percent))
+        met = stored(_compared(members.groupBy("id", "centre").agg(F.max("many").alias("many")), items, percent, compare))
         linked = _joined(linked, met.filter("similar"))
 
         # Only buckets that still hold several components are open.
@@ -76,7 +83,8 @@ def similar_groups(
         )
         again = stored(again.join(counts.filter("first < last").select("bucket", "many"), "bucket"))
         pairs = pairs.unionAll(_pairs(again.filter("not many"))).distinct()
-        linked = _joined(linked, _compared(pairs.withColumn("many", F.lit(False)), items, percent).filter("similar"))
+        rest = _compared(pairs.withColumn("many", F.lit(False)), items, percent, compare)
+        linked = _joined(linked, rest.filter("similar"))
         members = again.filter("many").select("bucket", "id").distinct()
     return linked
 
@@ -137,19 +145,27 @@ def _own_items(percent: int) -> Column:
     return F.transform(F.slice(own, F.lit(1), count), lambda item: F.shiftright(item, 32).cast("int"))
 
 
-def _compared(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``id``, ``centre`` compared in full: items in ``common``, and whether they are ``similar``.
-
-    Where ``many`` is true, ``own`` lists items that the centre lacks.
-    """
+def _compared(
+    pairs: DataFrame, items: DataFrame, percent: int, compare: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Pairs ``id``, ``centre`` compared in full, as :func:`_intersected` tells."""
     pairs = stored(pairs)
     centres = items.join(pairs.select(F.col("centre").alias("id")).distinct(), "id", "left_semi").selectExpr(
-        "id centre", "items centre_items", "size centre_size"
+        "id centre", "items centre_items"
     )
     # Centres are few; their sets travel to the others if they are small enough together.
-    if (centres.agg(F.sum("centre_size")).first()[0] or 0) <= SMALL_ROWS:
+    extent = F.length if items.schema["items"].dataType.typeName() == "string" else F.size
+    if (centres.agg(F.sum(extent("centre_items"))).first()[0] or 0) <= SMALL_ROWS:
         centres = F.broadcast(centres)
-    both = items.join(small(pairs), "id").join(centres, "centre")
+    return compare(items.join(small(pairs), "id").join(centres, "centre"), percent)
+
+
+def _intersected(both: DataFrame, percent: int) -> DataFrame:
+    """For each pair: the ``size`` of the set, its items in ``common`` with the centre, and whether they are ``similar``.
+
+    Where ``many`` is true, ``own`` lists items that the centre lacks.
+    """
+    both = both.withColumns({"size": F.size("items"), "centre_size": F.size("centre_items")})
     # Sets that differ more in size can't be similar enough.
     both = both.filter(
         F.col("many") | (F.least("size", "centre_size") * 100 >= F.greatest("size", "centre_size") * percent)

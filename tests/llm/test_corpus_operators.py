@@ -6,6 +6,7 @@ import base64
 import collections
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lapstream.llm import (
-    attention, byte_bpe, content_sort, divergence, fuzzy_lines, interleave, language_model, mixture, near_duplicates,
-    token_files, toxicity,
+    attention, byte_bpe, content_sort, divergence, fuzzy_lines, interleave, language_model, linking, mixture,
+    near_duplicates, token_files, toxicity,
 )
 from lapstream.llm.columns import word_count
 from lapstream.llm.components import connected_components
@@ -212,6 +213,31 @@ def test_repeated_lines_go(spark, docs, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linking, "FEW", 5)  # so that several levels of buckets are crowded
+    draw = random.Random(3)
+    letters = "abcdefghij klmnop"
+    originals = ["".join(draw.choices(letters, k=size)) for size in (150, 90, 30)]
+    edits = ["".join(draw.choices(letters, k=6)) for _ in range(4)]
+    lines = ["abc", "abcd", "\u00e9\U0001f600", "ab" * 300, "ab" * 310]
+    for i in range(240):
+        line = originals[i % 7 // 3]
+        for edit in draw.choices(edits, k=draw.randrange(3)) + ["".join(draw.choices(letters, k=draw.randrange(8)))]:
+            at = draw.randrange(len(line))
+            line = line[:at] + edit + line[at + draw.randrange(8) :]
+        lines.append(line)
+    sets = [{x[i : i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
+    first = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * 80:
+                low, high = sorted((first[a], first[b]))
+                first = [low if x == high else x for x in first]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in fuzzy_lines.repeated_lines(rows).filter("n_dropped = 0").collect()}
+    assert kept == set(first) and 20 < len(kept) < 200
+
+
 def test_lines_without_spaces_are_linked_after_an_insertion(spark):
     line = "".join(chr(0x4E00 + i * 37 % 997) for i in range(50))
     rows = spark.createDataFrame([(1, line), (2, "x" + line), (3, line[::-1])], "doc_id long, text string")
