@@ -8,6 +8,7 @@ from lapstream.entities import ENTITIES
 from lapstream.operators import laps as lp
 from lapstream.operators.corrections import RECORD_KEYS, current_versions, version_report
 from lapstream.operators.diagnostics import union_all
+from lapstream.operators.pace import clean_pace
 from lapstream.operators.refine import valid_rows
 from lapstream.plans.concurrent import run_each
 from lapstream.plans.expected_sql import cols, silver_with
@@ -39,6 +40,11 @@ def lap_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return lp.lap_gaps(*[valid_rows(source.bronze(n), n) for n in ("laps", "sessions")])
 
 
+def clean_pace_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The pace sheet: each driver's typical lap in a session, without laps behind a safety car or a red flag."""
+    return clean_pace(**silver_tables(spark, folder, ["laps", "race_control"]))
+
+
 def settle(bronze_of, lakehouse: Lakehouse, names=None) -> DataFrame:
     """Replace the table of current versions of each entity; returns one report row per record."""
 
@@ -147,6 +153,29 @@ FROM e JOIN e o ON o.session_key = e.session_key AND o.lap_number = e.lap_number
 WHERE e.us IS NOT NULL GROUP BY e.session_key, e.driver_number, e.lap_number, e.us"""
 
 
+# Every lap against every neutral time of its session.
+CLEAN_PACE_SQL = f"""{silver_with("laps", "race_control")},
+c AS (
+  SELECT session_key, {_instant("date")} AS us,
+    coalesce(flag = 'RED', false) OR coalesce(category = 'SafetyCar' AND message LIKE '%DEPLOYED', false) AS begins,
+    coalesce(flag IN ('GREEN', 'CHEQUERED'), false) OR coalesce(category = 'SafetyCar' AND message NOT LIKE '%DEPLOYED', false) AS ends
+  FROM silver_race_control WHERE date <> ''
+), n AS (
+  SELECT s.session_key, s.us AS starts, min(e.us) AS stops
+  FROM c s LEFT JOIN c e ON e.session_key = s.session_key AND e.ends AND e.us > s.us WHERE s.begins GROUP BY ALL
+), l AS (
+  SELECT row_number() OVER () AS id, session_key, driver_number, lap_duration, {_instant("date_start")} AS us,
+    {_instant("date_start")} + CAST(round(lap_duration * 1e6) AS BIGINT) AS done
+  FROM silver_laps WHERE NOT is_pit_out_lap AND lap_duration BETWEEN 0 AND 600 AND date_start <> ''
+), d AS (
+  SELECT l.id, l.session_key, l.driver_number, l.lap_duration, count(n.starts) > 0 AS disturbed
+  FROM l LEFT JOIN n ON n.session_key = l.session_key AND n.starts < l.done AND (n.stops IS NULL OR l.us < n.stops) GROUP BY ALL
+)
+SELECT session_key, driver_number, count(*) FILTER (NOT disturbed) AS n_clean, count(*) FILTER (disturbed) AS n_disturbed,
+  median(lap_duration) FILTER (NOT disturbed) AS median_lap
+FROM d GROUP BY session_key, driver_number"""
+
+
 def _current_sql(name: str) -> str:
     e, keys = ENTITIES[name], RECORD_KEYS[name]
     present = " AND ".join(f"{c} IS NOT NULL" for c in e.required)
