@@ -8,6 +8,7 @@ from lapstream.entities import ENTITIES
 from lapstream.operators import laps as lp
 from lapstream.operators.corrections import RECORD_KEYS, current_versions, version_report
 from lapstream.operators.diagnostics import union_all
+from lapstream.operators.overtakes import overtakes
 from lapstream.operators.pace import clean_pace
 from lapstream.operators.refine import valid_rows
 from lapstream.plans.concurrent import run_each
@@ -45,6 +46,11 @@ def clean_pace_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_pace(**silver_tables(spark, folder, ["laps", "race_control"]))
 
 
+def overtakes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of order between two drivers of a session."""
+    return overtakes(valid_rows(ParquetFolder(spark, folder).bronze("positions"), "positions"))
+
+
 def settle(bronze_of, lakehouse: Lakehouse, names=None) -> DataFrame:
     """Replace the table of current versions of each entity; returns one report row per record."""
 
@@ -176,6 +182,24 @@ SELECT session_key, driver_number, count(*) FILTER (NOT disturbed) AS n_clean, c
 FROM d GROUP BY session_key, driver_number"""
 
 
+# The position of every driver at every instant of the session, and the order of all pairs then.
+OVERTAKES_SQL = f"""{silver_with("positions")},
+p AS (
+  SELECT session_key, driver_number, {_instant("date")} AS us, max(position) AS position
+  FROM silver_positions WHERE date <> '' AND position BETWEEN 1 AND 30 GROUP BY ALL
+), t AS (
+  SELECT * FROM (SELECT DISTINCT session_key, us FROM p) JOIN (SELECT DISTINCT session_key, driver_number FROM p) USING (session_key)
+), g AS (
+  SELECT t.session_key, t.driver_number, t.us, p.position
+  FROM t ASOF JOIN p ON t.session_key = p.session_key AND t.driver_number = p.driver_number AND t.us >= p.us
+), o AS (
+  SELECT a.session_key, a.us, a.driver_number, b.driver_number AS passed_driver, a.position, b.position AS other
+  FROM g a JOIN g b ON a.session_key = b.session_key AND a.us = b.us AND a.position <> b.position
+)
+SELECT session_key, make_timestamp(us) AS passed_at, driver_number, passed_driver, position FROM o
+QUALIFY position < other AND lag(position > other) OVER (PARTITION BY session_key, driver_number, passed_driver ORDER BY us)"""
+
+
 def _current_sql(name: str) -> str:
     e, keys = ENTITIES[name], RECORD_KEYS[name]
     present = " AND ".join(f"{c} IS NOT NULL" for c in e.required)

@@ -1,4 +1,4 @@
-"""Lost fields of messages, and laps beside neutral times, on small rows made up for the tests."""
+"""Lost fields of messages, laps beside neutral times, and passes, on small rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import statistics
 
 from lapstream.entities import ENTITIES
+from lapstream.operators.overtakes import overtakes
 from lapstream.operators.pace import clean_pace
 from lapstream.plans.dead_letters import store_dead_letters
 from lapstream.sources.tables import Lakehouse
@@ -80,3 +81,28 @@ def test_clean_pace_matches_a_search_through_all_neutral_times(spark):
     assert {(r[0], r[1]): tuple(r[2:]) for r in found.collect()} == {
         k: (len(clean), len(hit), statistics.median(clean) if clean else None) for k, (clean, hit) in expected.items()
     }
+
+
+def test_overtakes_match_a_replay_of_the_session(spark):
+    draw = random.Random(2)
+    start = dt.datetime(2024, 3, 2, 15)
+    told = [(1, draw.randrange(1, 6), draw.randrange(300), draw.choice([None, 0, 31, *range(1, 7)])) for _ in range(400)]
+    told += [(2, 1, 5, 1), (2, 2, 5, 2), (2, 1, 9, 2), (2, 2, 12, 2), (2, 2, 20, 1)]
+    expected = set()
+    for session in (1, 2):
+        place, last = {}, {}
+        for second in range(300):
+            now = {}
+            for s, driver, at, position in told:
+                if s == session and at == second and position in range(1, 31):
+                    now[driver] = max(position, now.get(driver, 0))
+            place |= now
+            for a in place:
+                for b in place:
+                    if place[a] != place[b]:
+                        if place[a] < place[b] and last.get((a, b)) is False:
+                            expected.add((session, start + dt.timedelta(seconds=second), a, b, place[a]))
+                        last[a, b] = place[a] < place[b]
+    rows = [((start + dt.timedelta(seconds=at)).isoformat() + "Z", s, None, d, p) for s, d, at, p in told] * 2 + [("", 1, None, 1, 1)]
+    found = overtakes(spark.createDataFrame(rows, ENTITIES["positions"].schema)).collect()
+    assert len(found) == len(expected) > 50 and set(map(tuple, found)) == expected
