@@ -133,6 +133,17 @@ def _compare(both: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _meetings(signed: DataFrame) -> DataFrame:
+    """``bucket`` and ``id`` of lines that agree in a band.
+
+    Lines that differ little meet in most of their bands. Of buckets that hold the same lines, one is enough.
+    """
+    buckets = signed.select("id", F.explode("bands").alias("bucket"))
+    held = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("lines"))
+    enough = held.filter("n > 1").groupBy("n", "lines").agg(F.min("bucket").alias("bucket"))
+    return buckets.join(small(enough.select("bucket")), "bucket", "left_semi")
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The lines that each document loses: ``doc_id``, ``dropped`` (0-based line numbers) and ``n_dropped``.
 
@@ -147,8 +158,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def items_of(ids: DataFrame) -> DataFrame:
         return signed.select("id", F.col("content").alias("items")).join(small(ids), "id", "left_semi")
 
-    buckets = signed.select("id", F.explode("bands").alias("bucket"))
-    linked = similar_groups(buckets, items_of, percent, _compare)
+    linked = similar_groups(_meetings(signed), items_of, percent, _compare)
     # Lines that are the smallest of their component aren't listed there.
     members = linked.unionAll(linked.select("component", "component")).distinct()
     groups = signed.join(members, F.col("id") == F.col("node")).select(*_KEY, "component")
