@@ -8,6 +8,7 @@ cancel it. The sum of weights is set against the text's length by a logistic mod
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +25,10 @@ from lapstream.llm.texts import slices, text_array
 TRAINING_ROWS = 50_000
 # A term must occur in this many toxic documents, and be this much likelier there (as a logarithm).
 LEAST_DOCUMENTS, LEAST_WEIGHT = 3, 3.0
-MOST_TERMS = 20_000
 # Beginnings of words that are terms of their own, so that endings don't matter.
 BEGINNINGS = (4, 5, 6)
 TOXIC_FROM = 0.3
+_NEXT_WORD = re.compile(" *([^ ]*)")
 
 # Look-alikes of Latin letters among Cyrillic and Greek ones, and digits and signs used for letters.
 _FOLDED = str.maketrans("асеорхуіјѕԁһκνοτ" + "014357@$", "aceopxyijsdhkvot" + "oiaestas") | {
@@ -77,10 +78,14 @@ class Lexicon:
 
 
 def phrases(text: str, start: int) -> list[str]:
-    """The word at the space ``start`` of a folded text, together with the one before it and the one after."""
-    after = text[start : start + 100].split()[:2]
-    before = text[max(0, start - 50) : start].split()[-1:]
-    return [" ".join(after), " ".join([*before, *after[:1]])]
+    """The word at the space ``start`` of a folded text, together with the one after it and the one before."""
+    end = text.index(" ", start + 1)
+    word, after = text[start + 1 : end], _NEXT_WORD.match(text, end)[1]
+    last = start
+    while last > 0 and text[last - 1] == " ":
+        last -= 1
+    before = text[text.rfind(" ", 0, last) + 1 : last]
+    return [f"{word} {after}".rstrip(), f"{before} {word}".lstrip()]
 
 
 def _labelled_strings(name: str, pairs: list[tuple[str, int]]) -> pa.RecordBatch:
@@ -89,7 +94,10 @@ def _labelled_strings(name: str, pairs: list[tuple[str, int]]) -> pa.RecordBatch
 
 
 def learn(labelled: DataFrame) -> Lexicon:
-    """A lexicon from columns ``text`` and ``toxic`` (0 or 1); rows without a label are left out."""
+    """A lexicon from columns ``text`` and ``toxic`` (0 or 1); rows without a label are left out.
+
+    Terms and phrases come to the driver, so the rows must be bounded, as those of :func:`training_rows` are.
+    """
     labelled = labelled.filter("toxic in (0, 1)").select("text", "toxic").distinct()
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +115,7 @@ def learn(labelled: DataFrame) -> Lexicon:
     counts = counted.groupBy("term").agg(F.sum("toxic").alias("n"), F.count(F.lit(1)).alias("all"))
     weight = F.log((F.col("n") + 0.5) / (toxic + 1)) - F.log((F.col("all") - F.col("n") + 0.5) / (clean + 1))
     chosen = counts.filter(F.col("n") >= LEAST_DOCUMENTS).select("term", weight.alias("weight"))
-    chosen = chosen.filter(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "term").limit(MOST_TERMS)
+    chosen = chosen.filter(F.col("weight") >= LEAST_WEIGHT)
     lexicon = Lexicon({r.term: r.weight for r in chosen.collect()}, frozenset())
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +134,6 @@ def learn(labelled: DataFrame) -> Lexicon:
         .agg(F.sum("toxic").alias("n"), F.count(F.lit(1)).alias("all"))
         .filter(F.col("all") - F.col("n") >= LEAST_DOCUMENTS)
         .filter(F.col("n") * 10 <= F.col("all"))
-        .orderBy(F.desc("all"), "phrase")
-        .limit(MOST_TERMS)
     )
     lexicon = Lexicon(lexicon.weights, frozenset(r.phrase for r in harmless.collect()))
 

@@ -262,6 +262,13 @@ def test_toxicity_learns_words_and_harmless_phrases(spark, docs, empty):
     assert toxicity.score(empty, toxicity.learn(spark.createDataFrame([], "text string, toxic int"))).count() == 0
 
 
+def test_phrases_take_whole_neighbours():
+    text = toxicity.folded("x" * 300 + ",  word; " + "y" * 300 + " end")
+    at = text.index(" word")
+    assert toxicity.phrases(text, at) == ["word " + "y" * 300, "x" * 300 + " word"]
+    assert toxicity.phrases(" word ", 0) == ["word", "word"]
+
+
 def test_windows_score_every_place_once():
     length = np.array([0, 1, 31, 32, 33, 100, 500])
     starts = np.cumsum(length) - length
