@@ -36,10 +36,12 @@ def overtakes(positions: DataFrame) -> DataFrame:
     pairs = one.join(two, "session_key").filter("one < two and one_best < two_worst and two_best < one_worst").select(*_PAIR)
     # Each pair hears of the changes of both.
     heard = pairs.select(*_PAIR, F.explode(F.array("one", "two")).alias("driver_number")).join(changes, driver)
-    place = lambda who: F.max(F.when(F.col("driver_number") == F.col(who), F.col("position"))).alias(f"{who}_place")
-    steps = heard.groupBy(*_PAIR, "at").agg(place("one"), place("two"))
+    # Sent to the pair's task once: the windows tell both drivers' places, so rows of one instant need no aggregate.
+    place = lambda who: F.when(F.col("driver_number") == F.col(who), F.col("position")).alias(f"{who}_place")
+    steps = heard.select(*_PAIR, "at", place("one"), place("two")).repartition(*_PAIR)
 
     pair = Window.partitionBy(*_PAIR).orderBy("at")
+    # Without a frame of its own, a window takes in all rows of the same instant; both then tell the same order.
     current = {c: F.last(c, ignorenulls=True).over(pair) for c in ("one_place", "two_place")}
     ordered = steps.withColumns(current).withColumn("ahead", F.col("one_place") < F.col("two_place"))
     ordered = ordered.filter("one_place <> two_place").withColumn("was_ahead", F.lag("ahead").over(pair))

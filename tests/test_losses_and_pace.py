@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import statistics
 
 from lapstream.entities import ENTITIES
@@ -106,3 +107,12 @@ def test_overtakes_match_a_replay_of_the_session(spark):
     rows = [((start + dt.timedelta(seconds=at)).isoformat() + "Z", s, None, d, p) for s, d, at, p in told] * 2 + [("", 1, None, 1, 1)]
     found = overtakes(spark.createDataFrame(rows, ENTITIES["positions"].schema)).collect()
     assert len(found) == len(expected) > 50 and set(map(tuple, found)) == expected
+
+
+def test_rows_of_a_pair_of_drivers_are_shuffled_once(spark):
+    at = ["2024-05-01T10:00:00", "2024-05-01T10:01:00"]
+    rows = [{"session_key": 1, "driver_number": d, "date": at[i], "position": (d + i) % 2 + 1} for d in (1, 2) for i in (0, 1)]
+    passes = overtakes(spark.createDataFrame(rows, ENTITIES["positions"].schema))
+    assert [(p.driver_number, p.passed_driver, p.position) for p in passes.collect()] == [(1, 2, 1)]
+    plan = passes._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(session_key#\d+, one#\d+, two#\d+", plan)) == 1
