@@ -3,6 +3,9 @@
 A window over a session would bring the whole session into one task. Here readings and rows are sorted together
 by key and time over as many ranges as the data needs. A row finds its reading within its own range, or else takes
 the last one of an earlier range, from a small table with one row for each key and range.
+
+Sorted rows take many times the memory of their compressed bytes, by which adaptive execution sizes tasks. So
+the number of tasks that search the ranges follows the number of rows.
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapstream.session import shared_dir
+from lapstream.session import new_run_dir
+
+# Rows that a task sorts, on average.
+TASK_ROWS = 250_000
 
 
 def latest_before(rows: DataFrame, readings: DataFrame, keys: list[str], time: str, values: list[str]) -> DataFrame:
@@ -22,7 +28,7 @@ def latest_before(rows: DataFrame, readings: DataFrame, keys: list[str], time: s
     yet, or where a key or the time is NULL. If several readings share the latest time, each value is the greatest
     among them, NULLs aside.
     """
-    shared_dir(rows.sparkSession)
+    spark = rows.sparkSession
     usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (*keys, time)])
     found = F.struct(*[F.max(v).alias(v) for v in values])
     marks = readings.filter(usable).groupBy(*keys, time).agg(found.alias("_found"))
@@ -36,8 +42,13 @@ def latest_before(rows: DataFrame, readings: DataFrame, keys: list[str], time: s
         marks.unionByName(asking, allowMissingColumns=True)
         .repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())
-        .checkpoint()  # pins the ranges, which two readers must see alike
+        .drop("_spread")
     )
+    # Writing pins the ranges, which two readers must see alike, and tells the number of rows.
+    path = new_run_dir(spark, "ranges")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+    tasks = placed.count() // TASK_ROWS + 1
 
     last = F.max_by("_found", time).alias("_last")
     ends = placed.filter("not _asks").groupBy(*keys, "_range").agg(last)
@@ -46,7 +57,8 @@ def latest_before(rows: DataFrame, readings: DataFrame, keys: list[str], time: s
     carried = spans.select(*keys, "_range", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
 
     so_far = Window.partitionBy(*keys, "_range").orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
-    filled = placed.withColumn("_here", F.last("_found", ignorenulls=True).over(so_far)).filter("_asks")
+    dealt = placed.repartition(tasks, *keys, "_range")
+    filled = dealt.withColumn("_here", F.last("_found", ignorenulls=True).over(so_far)).filter("_asks")
     joined = filled.join(carried, [*keys, "_range"]).withColumn("_found", F.coalesce("_here", "_carried"))
     answered = joined.select("_row.*", *[F.col(f"_found.{v}").alias(v) for v in values])
     return answered.unionByName(rows.filter(~usable), allowMissingColumns=True)

@@ -8,6 +8,9 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from lapstream.operators import asof
 from lapstream.operators.asof import latest_before
 from lapstream.operators.corrections import current_versions
 from lapstream.operators.laps import lap_context, lap_gaps, session_results, tyre_degradation
@@ -42,6 +45,15 @@ def test_latest_before_matches_a_search_through_all_readings(spark):
     assert sorted(map(repr, map(tuple, found))) == sorted(repr((i, k, t, search(k, t))) for i, k, t in rows)
 
 
+def test_latest_before_deals_rows_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(asof, "TASK_ROWS", 500)
+    rows = spark.range(8000).selectExpr("id % 400 k", "id t")
+    found = latest_before(rows, rows.selectExpr("k", "t", "t v").filter("t < 400"), ["k"], "t", ["v"])
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1500
+    assert found.filter("v = k").count() == 8000
+
+
 def _frame(spark, name, records):
     fields = ENTITIES[name].business_columns
     return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in records], ENTITIES[name].schema)
