@@ -251,6 +251,23 @@ def test_few_similar_lines_miss_all_bands():
     assert (left != right).all(1).mean() < 0.006
 
 
+@pytest.mark.parametrize("crowded", [1 << 16, 3])
+def test_only_lines_that_may_be_similar_share_a_bucket(spark, monkeypatch, crowded):
+    monkeypatch.setattr(fuzzy_lines, "SIFTED_ROWS", crowded)
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("abcdefgh", k=40 * 2 ** (i % 5))) for i in range(60)]
+    lines += [line[:-2] + "xy" for line in lines[:10]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(70)), pa.array(lines)], ["id", "content"])
+    signed = pa.Table.from_batches(fuzzy_lines._signed([batch])).to_pylist()
+    # All lines are put into one bucket.
+    rows = spark.createDataFrame([(r["id"], r["size"], r["sketch"], [7]) for r in signed], "id long, size long, sketch array<long>, buckets array<int>")
+    groups = collections.defaultdict(set)
+    for r in fuzzy_lines._sifted(rows, 80).collect():
+        groups[r.bucket].add(r.id)
+    assert all(any({i, 60 + i} <= g for g in groups.values()) for i in range(10))
+    assert crowded == 3 or sorted(map(len, groups.values())) == [2] * 10
+
+
 def test_toxicity_learns_words_and_harmless_phrases(spark, docs, empty):
     # The insults are made up for the test.
     rows = [(f"text {i} with a blorpish and gr1mbly end", 1) for i in range(40)]
