@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapstream.entities import ENTITIES, LINEAGE_COLUMNS, entity
+from lapstream.operators.diagnostics import union_all
 from lapstream.operators.refine import message_position, quarantine, rejected_rows, silver
 from lapstream.plans.concurrent import run_each
 from lapstream.plans.marts import MART_SOURCES, mart
@@ -67,27 +68,41 @@ def add_batch(lakehouse: Lakehouse, name: str, rows: DataFrame, batch: str) -> N
         lakehouse.replace(spark.read.parquet(path), "quarantine", name)
 
 
-def _counts(lakehouse: Lakehouse) -> dict[str, list[int]]:
-    """Rows of each entity in bronze, silver and quarantine; answered from file footers."""
+def table_sizes(lakehouse: Lakehouse) -> dict[str, list[int]]:
+    """Rows of each entity in bronze, silver and quarantine; one query for each entity, answered from file footers."""
     layers = ("bronze", "silver", "quarantine")
-    return {name: [lakehouse.read(layer, name).count() for layer in layers] for name in ENTITIES}
 
+    def sizes(name: str) -> list[int]:
+        rows = union_all([lakehouse.read(layer, name).select(F.lit(layer).alias("layer")) for layer in layers])
+        found = dict(rows.groupBy("layer").agg(F.count(F.lit(1))).collect())
+        return [found.get(layer, 0) for layer in layers]
 
-def build(lakehouse: Lakehouse) -> None:
-    """Build silver, quarantine and marts from all of bronze, for later runs to add to."""
-    refine_all(lakehouse.spark, lakehouse.bronze, lakehouse)
-    tables = {name: lakehouse.read("silver", name) for name in ENTITIES}
+    return {name: sizes(name) for name in ENTITIES}
+
+
+def replace_marts(lakehouse: Lakehouse, names) -> None:
+    """Build some of the marts anew from the silver tables that they need."""
+    tables = {source: lakehouse.read("silver", source) for name in names for source in MART_SOURCES[name]}
+    run_each(lambda name: lakehouse.replace(mart(name, tables), "marts", name), names)
+
+
+def build(lakehouse: Lakehouse) -> dict[str, list[int]]:
+    """Build silver, quarantine and marts from all of bronze, for later runs to add to; returns the table sizes."""
+    funnel = refine_all(lakehouse.spark, lakehouse.bronze, lakehouse)
     lakehouse.ensure_namespace("marts")
-    run_each(lambda name: lakehouse.replace(mart(name, tables), "marts", name), MART_SOURCES)
+    replace_marts(lakehouse, MART_SOURCES)
+    return {r.entity: [r.n_bronze, r.n_clean, r.n_quarantined] for r in funnel.collect()}
+
 
+def add_new_messages(lakehouse: Lakehouse, topics, *, sizes: dict[str, list[int]] | None = None, **options) -> DataFrame:
+    """Take in what has arrived since the last run; returns what it added, one row per entity.
 
-def add_new_messages(lakehouse: Lakehouse, topics, **options) -> DataFrame:
-    """Take in what has arrived since the last run; returns what it added, one row per entity."""
-    before = _counts(lakehouse)
+    ``sizes`` are the present :func:`table_sizes`, if they are known; otherwise the tables are counted.
+    """
+    before = sizes or table_sizes(lakehouse)
     drain(lakehouse, topics, ENTITIES, then=partial(add_batch, lakehouse), **options)
-    after = _counts(lakehouse)
-    tables = {name: lakehouse.read("silver", name) for name in ENTITIES}
-    run_each(lambda name: lakehouse.replace(mart(name, tables), "marts", name), DIMENSIONS)
+    after = table_sizes(lakehouse)
+    replace_marts(lakehouse, DIMENSIONS)
     rows = [
         (name, *(now - then for now, then in zip(after[name], before[name])), *after[name][1:]) for name in ENTITIES
     ]
@@ -100,6 +115,6 @@ def incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Take over the bronze tables of ``folder``, build the rest, then add the messages of its topic log."""
     lakehouse = Lakehouse.fresh(spark, "daily")
     take_over(lakehouse, folder)
-    build(lakehouse)
-    return add_new_messages(lakehouse, FileTopicLog(spark, f"{folder.rstrip('/')}/topic_messages.parquet"))
+    sizes = build(lakehouse)
+    return add_new_messages(lakehouse, FileTopicLog(spark, f"{folder.rstrip('/')}/topic_messages.parquet"), sizes=sizes)
 

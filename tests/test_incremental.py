@@ -9,7 +9,7 @@ from lapstream.entities import ENTITIES
 from lapstream.operators.decode import decode
 from lapstream.operators.refine import funnel
 from lapstream.plans import incremental
-from lapstream.plans.incremental import add_new_messages, build, missing_from
+from lapstream.plans.incremental import add_new_messages, build, missing_from, table_sizes
 from lapstream.plans.marts import MART_SOURCES
 from lapstream.plans.refresh import lakehouse_refresh_job, refresh, take_over
 from lapstream.sources.tables import Lakehouse, ParquetFolder
@@ -69,6 +69,23 @@ def test_daily_run_counts(spark, small):
     assert {n: r.n_messages for n, r in rows.items()} == {n: log.read([n]).count() for n in ENTITIES}
 
 
+def test_daily_run_counts_tables_only_after_they_grew(spark, small, monkeypatch):
+    reads, read = [], Lakehouse.read
+    monkeypatch.setattr(Lakehouse, "read", lambda self, layer, name: reads.append((layer, name)) or read(self, layer, name))
+    incremental.incremental_refresh_job(spark, small)
+    assert [reads.count(("bronze", name)) for name in ENTITIES] == [1] * 10
+
+
+def test_build_tells_the_sizes_of_its_tables(spark, small):
+    lakehouse = Lakehouse.fresh(spark, "test-sizes")
+    rows = ParquetFolder(spark, small)
+    for name in ENTITIES:  # One entity has no rows at all.
+        lakehouse.append_bronze(rows.bronze(name).filter(F.lit(name != "weather")), name, "given")
+    sizes = build(lakehouse)
+    assert sizes == table_sizes(lakehouse)
+    assert sizes["weather"] == [0, 0, 0] and all(min(sizes[name][:2]) > 0 for name in ENTITIES if name != "weather")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_refresh_counts_new_messages_once(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
